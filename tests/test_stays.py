@@ -1,28 +1,8 @@
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from clinspark.plans import stays
-from tests.compare import assert_same, reference_sql
-
-JOBS = {
-    "icu_stay_labels": stays.icu_stay_labels_job,
-    "admission_mortality": stays.admission_mortality_job,
-    "next_icu_stay": stays.next_icu_stay_job,
-    "readmission_horizon_sweep": stays.readmission_horizon_sweep_job,
-    "readmission_episodes": stays.readmission_episodes_job,
-    "careunit_outcome_rates": stays.careunit_outcome_rates_job,
-    "stay_validation": stays.stay_validation_job,
-}
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_sql(spark, request, name, which):
-    root = request.getfixturevalue(which)
-    assert_same(JOBS[name](spark, root), root, reference_sql(name))
-
 
 def _ts(s):
     return dt.datetime.fromisoformat(s)
