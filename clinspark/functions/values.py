@@ -27,19 +27,19 @@ def round2(x: Column) -> Column:
     return F.rint(x * F.lit(100.0)) / F.lit(100.0)
 
 
-def to_celsius(value: Column, item_label: Column) -> Column:
-    v = to_number(value)
+def to_celsius(value: Column, item_label: Column, number: Column | None = None) -> Column:
+    v = to_number(value) if number is None else number
     converted = F.when(F.lower(item_label).contains("f"), (v - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0)).otherwise(v)
     return round2(converted)
 
 
-def to_kg(value: Column, item_label: Column) -> Column:
-    v = to_number(value)
+def to_kg(value: Column, item_label: Column, number: Column | None = None) -> Column:
+    v = to_number(value) if number is None else number
     return round2(F.when(F.lower(item_label).contains("lbs"), v * F.lit(0.453592)).otherwise(v))
 
 
-def to_cm(value: Column, item_label: Column) -> Column:
-    v = to_number(value)
+def to_cm(value: Column, item_label: Column, number: Column | None = None) -> Column:
+    v = to_number(value) if number is None else number
     return round2(F.when(F.lower(item_label).contains("cm"), v).otherwise(v * F.lit(2.54)))
 
 
@@ -50,16 +50,20 @@ def refill_flag(value: Column) -> Column:
 
 
 def standard_value(variable: Column, value: Column, valuenum: Column, item_label: Column,
-                   spec: S.FeatureSpec = S.DEFAULT_SPEC) -> Column:
-    """The standardized numeric value of one chart reading, by its variable."""
+                   spec: S.FeatureSpec = S.DEFAULT_SPEC, number: Column | None = None) -> Column:
+    """The standardized numeric value of one chart reading, by its variable.
+
+    ``number`` may pass ``to_number(value)`` computed once in an earlier projection.
+    """
     gcs = list(spec.gcs_components)
+    num = to_number(value) if number is None else number
     return (
         F.when(variable == S.CAPILLARY_REFILL, refill_flag(value))
         .when(variable.isin(gcs), valuenum.cast("double"))
-        .when(variable == S.TEMPERATURE, to_celsius(value, item_label))
-        .when(variable == S.WEIGHT, to_kg(value, item_label))
-        .when(variable == S.HEIGHT, to_cm(value, item_label))
-        .otherwise(to_number(value))
+        .when(variable == S.TEMPERATURE, to_celsius(value, item_label, num))
+        .when(variable == S.WEIGHT, to_kg(value, item_label, num))
+        .when(variable == S.HEIGHT, to_cm(value, item_label, num))
+        .otherwise(num)
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinspark import spec as S
-from clinspark.functions.values import gcs_sum, label_score, standard_value
+from clinspark.functions.values import gcs_sum, label_score, standard_value, to_number
 from clinspark.operators.joins import broadcast_bounded
 from clinspark.operators.pivot import pivot_last
 from clinspark.sources.tables import SEQ, RawTables
@@ -31,9 +31,10 @@ def mapped_readings(chartevents: DataFrame, dictionary: DataFrame,
                     spec: S.FeatureSpec = S.DEFAULT_SPEC) -> DataFrame:
     """Chart rows of mapped items with ``variable``, ``item_label`` and the standard value ``_std``."""
     lookup = broadcast_bounded(dictionary.select("itemid", "variable", "item_label"))
-    mapped = chartevents.join(lookup, "itemid")
-    return mapped.withColumn(STD, standard_value(F.col("variable"), F.col("value"), F.col("valuenum"),
-                                                     F.col("item_label"), spec))
+    mapped = chartevents.join(lookup, "itemid").withColumn("_num", to_number(F.col("value")))
+    std = standard_value(F.col("variable"), F.col("value"), F.col("valuenum"), F.col("item_label"), spec,
+                         number=F.col("_num"))
+    return mapped.withColumn(STD, std).drop("_num")
 
 
 def standardized_chart_events(chartevents: DataFrame, dictionary: DataFrame,
