@@ -1,8 +1,20 @@
-"""Neighbours in an ordered sequence per entity (the patient's next ICU stay).
+"""Neighbours and episodes in an ordered sequence per entity (a patient's ICU stays).
 
-``with_neighbour`` adds the columns of the next (or previous) row of the same
-entity in a total order. ``episodes`` groups consecutive rows of an entity into
-episodes that start wherever a continuation test fails.
+A window partitioned by the entity would gather all rows of one entity into
+one task, so an entity holding a large share of the rows would stall the job.
+Instead the rows are range-partitioned on the whole order (entity, then the
+order columns): Spark samples the key range and cuts it into balanced
+partitions, splitting even a single entity across tasks. Each row then gets
+its dense position ``g`` in the global order from per-partition row counts
+(one small row per partition). With ``g``:
+
+- the next or previous row is an equi-join on ``g + 1`` (unique keys, so the
+  join is evenly spread), kept only when it belongs to the same entity;
+- episode starts are carried forward inside each partition by a running
+  window over that partition's rows, and across partitions by the last start
+  of the earlier partitions (again one row per partition).
+
+The order must be total (end it with a unique column).
 """
 
 from __future__ import annotations
@@ -12,25 +24,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+G = "_g"
+PART = "_part"
+
+
+def _sort_cols(by: Sequence[str], order: Sequence[str | Column]) -> list[Column]:
+    cols = [F.col(b).asc_nulls_last() for b in by]
+    cols += [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
+    return cols
+
 
-def _order_cols(order: Sequence[str | Column]) -> list[Column]:
-    return [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
+def global_positions(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add ``_g``, the dense 0-based position of each row in the order (by, order), and
+    ``_part``, its range partition, with rows sorted inside each partition."""
+    keys = _sort_cols(by, order)
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    mid = F.monotonically_increasing_id()
+    with_id = ranged.withColumn("_mid", mid).withColumn(PART, F.shiftright(F.col("_mid"), _POS_BITS))
+    counts = with_id.groupBy(PART).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: a window over it without keys stays small.
+    before = counts.withColumn("_before", F.coalesce(F.sum("_n").over(
+        Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    pos = F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
+    out = with_id.join(F.broadcast(before.select(PART, "_before")), PART)
+    return out.withColumn(G, F.col("_before") + pos).drop("_mid", "_before")
 
 
 def with_neighbour(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
                    cols: Sequence[str], prefix: str = "next_", offset: int = 1) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value on the row ``offset`` places
-    later (negative: earlier) within ``by``, in ``order`` (which must be total).
+    later (negative: earlier) of the same entity ``by``, in ``order`` (which must be total).
 
     Also adds ``prefix + 'exists'``, true when such a row exists.
     """
-    w = Window.partitionBy(*by).orderBy(*_order_cols(order))
-    fn = F.lead if offset > 0 else F.lag
-    n = abs(offset)
-    out = df.withColumn(prefix + "exists", fn(F.lit(True), n).over(w).isNotNull())
+    indexed = global_positions(df, by, order)
+    other = indexed.select((F.col(G) - F.lit(offset)).alias(G),
+                           *[F.col(b).alias(f"_nb_{b}") for b in by],
+                           *[F.col(c).alias(prefix + c) for c in cols])
+    joined = indexed.join(other, G, "left")
+    same = F.lit(True)
+    for b in by:
+        same = same & F.col(b).eqNullSafe(F.col(f"_nb_{b}"))
+    out = joined.withColumn(prefix + "exists", F.coalesce(same, F.lit(False)) & F.col(f"_nb_{by[0]}").isNotNull()
+                            if by else F.col(G).isNotNull())
+    exists = F.col(prefix + "exists")
     for c in cols:
-        out = out.withColumn(prefix + c, fn(F.col(c), n).over(w))
-    return out
+        out = out.withColumn(prefix + c, F.when(exists, F.col(prefix + c)))
+    return out.drop(G, PART, *[f"_nb_{b}" for b in by])
 
 
 def episodes(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], continues: Column,
@@ -39,19 +80,30 @@ def episodes(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], co
     """Group each entity's ordered rows into episodes.
 
     ``continues`` is a boolean column, true when the row continues the episode of
-    the row just before it. The episode id is ``row_id`` of its first row; index
-    is the 1-based position in the episode, size the number of rows in it.
+    the row just before it (it must be false on an entity's first row). The
+    episode id is ``row_id`` of its first row; index is the 1-based position in
+    the episode, size the number of rows in it.
     """
-    w = Window.partitionBy(*by).orderBy(*_order_cols(order))
-    starts = df.withColumn("_start", ~F.coalesce(continues, F.lit(False)))
-    numbered = (starts
-                .withColumn("_pos", F.row_number().over(w))
-                .withColumn("_start_pos", F.max(F.when(F.col("_start"), F.col("_pos"))).over(
-                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    # The episode id is the row id at the latest start at or before the row.
-    numbered = numbered.withColumn(
-        episode, F.max_by(F.when(F.col("_start"), F.col(row_id)), F.when(F.col("_start"), F.col("_pos"))).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    numbered = numbered.withColumn(index, (F.col("_pos") - F.col("_start_pos") + 1).cast("int"))
-    sizes = numbered.groupBy(*by, episode).agg(F.count(F.lit(1)).cast("int").alias(size))
-    return numbered.join(sizes, [*by, episode]).drop("_start", "_pos", "_start_pos")
+    flagged = df.withColumn("_start", ~F.coalesce(continues, F.lit(False)))
+    indexed = global_positions(flagged, by, order)
+    start_g = F.when(F.col("_start"), F.col(G))
+    start_id = F.when(F.col("_start"), F.col(row_id))
+    # Inside each range partition: the latest start at or before the row.
+    w = Window.partitionBy(PART).orderBy(G).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (indexed.withColumn("_sg", F.max(start_g).over(w))
+             .withColumn("_sid", F.max_by(start_id, start_g).over(w)))
+    # Across partitions: the last start of the earlier partitions (one row per partition).
+    last = indexed.where("_start").groupBy(PART).agg(F.max(G).alias("_lg"), F.max_by(row_id, G).alias("_lid"))
+    wp = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(PART, F.max("_lg").over(wp).alias("_cg"), F.max_by("_lid", "_lg").over(wp).alias("_cid"))
+    parts = indexed.select(PART).distinct()
+    carry_all = parts.join(carry, PART, "left")
+    # A partition without starts takes the carry of the nearest earlier partition with one.
+    carry_all = carry_all.select(PART, F.max("_cg").over(Window.orderBy(PART)).alias("_cg"),
+                                 F.max_by("_cid", "_cg").over(Window.orderBy(PART)).alias("_cid"))
+    joined = local.join(F.broadcast(carry_all), PART, "left")
+    out = (joined.withColumn(episode, F.coalesce(F.col("_sid"), F.col("_cid")))
+           .withColumn("_s", F.coalesce(F.col("_sg"), F.col("_cg")))
+           .withColumn(index, (F.col(G) - F.col("_s") + 1).cast("int")))
+    sizes = out.groupBy(episode).agg(F.count(F.lit(1)).cast("int").alias(size))
+    return out.join(sizes, episode).drop("_start", G, PART, "_sg", "_sid", "_cg", "_cid", "_s")
