@@ -152,3 +152,8 @@ def build_iii(spark: SparkSession, root: str, out: str) -> DataFrame:
                                                          t.read("patients_iii", ordered=True)))
     st.stage("note_labels", f"{out}/note_labels", lambda: older.note_labels(demo, first))
     return st.report()
+
+
+def build_iii_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Older-system build into a fresh folder under the checkpoint folder."""
+    return build_iii(spark, root, fs.shared_scratch(spark, "build-iii"))

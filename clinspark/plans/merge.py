@@ -21,7 +21,7 @@ from clinspark.functions.text import record_id
 from clinspark.operators.cohort import restrict_to_cohort
 from clinspark.plans import notes as N
 from clinspark.plans import panel as P
-from clinspark.plans.chart import wide_chart_events
+from clinspark.plans.chart import wide_chart_events, wide_chart_events_labels
 from clinspark.plans.stays import icu_stay_labels
 from clinspark.sources.tables import SEQ, RawTables
 
@@ -72,6 +72,16 @@ def ehr_note_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return ehr_note_merge(panel, notes, S.DEFAULT_SPEC.columns())
 
 
+def ehr_note_merge_one_hot_job(spark: SparkSession, root: str) -> DataFrame:
+    """The merge in one-hot mode: the one-hot panel joined with the notes."""
+    t = RawTables(spark, root)
+    labels = icu_stay_labels(t.icustays, t.admissions, t.patients)
+    wide = wide_chart_events_labels(t.read("chartevents", ordered=True), t.item_dictionary)
+    one_hot = P.one_hot_panel(P.daily_panel(labels, wide, label_mode=True))
+    feats = [c for c in one_hot.columns if c not in KEYS + ["RecordTime"] + P.PANEL_LABELS]
+    return ehr_note_merge(one_hot, N.ordered_notes(spark, root), feats)
+
+
 def cohort_keys(panel: DataFrame, notes: DataFrame) -> DataFrame:
     """The (PatientID, AdmissionID) pairs of the merge: in the panel and with a note."""
     note_keys = notes.select(*KEYS).distinct()

@@ -111,6 +111,27 @@ def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False)
     return conform(df, name)
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False,
+                   ordered: bool = False) -> DataFrame:
+    """Scan a CSV export with a header row, binding columns by header name.
+
+    Every column is read as text and then cast to the declared type, so the
+    column order of the file does not matter and extra columns are ignored.
+    Quoted fields may hold commas, doubled quotes and (with ``multi_line``)
+    line breaks; leading and trailing spaces inside fields are kept. A
+    multi-line file cannot be split, so it is read by one task per file. The
+    CSV source exposes no row index, so ``ordered`` uses the file path and the
+    position of the row within its read task, which is the stored order when
+    each file is read whole (always with ``multi_line``).
+    """
+    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+    if ordered:
+        df = df.withColumn(SEQ, F.monotonically_increasing_id())
+    return conform(df, name)
+
+
 def with_stored_order(df: DataFrame) -> DataFrame:
     """Add ``_seq``, a long that increases with the stored order of the rows.
 
