@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clinspark import spec as S
 from clinspark.functions.text import record_id
 from clinspark.operators.cohort import restrict_to_cohort
+from clinspark.operators.stage import materialize
 from clinspark.plans import notes as N
 from clinspark.plans import panel as P
 from clinspark.plans.chart import wide_chart_events, wide_chart_events_labels
@@ -62,22 +63,22 @@ def ehr_note_merge(panel: DataFrame, notes: DataFrame, feature_columns: list[str
 
 def _panel_and_notes(spark: SparkSession, root: str):
     t = RawTables(spark, root)
-    labels = icu_stay_labels(t.icustays, t.admissions, t.patients)
+    labels = materialize(icu_stay_labels(t.icustays, t.admissions, t.patients))
     wide = wide_chart_events(t.read("chartevents", ordered=True), t.item_dictionary)
     return P.daily_panel(labels, wide), N.ordered_notes(spark, root)
 
 
 def ehr_note_merge_job(spark: SparkSession, root: str) -> DataFrame:
     panel, notes = _panel_and_notes(spark, root)
-    return ehr_note_merge(panel, notes, S.DEFAULT_SPEC.columns())
+    return ehr_note_merge(materialize(panel), notes, S.DEFAULT_SPEC.columns())
 
 
 def ehr_note_merge_one_hot_job(spark: SparkSession, root: str) -> DataFrame:
     """The merge in one-hot mode: the one-hot panel joined with the notes."""
     t = RawTables(spark, root)
-    labels = icu_stay_labels(t.icustays, t.admissions, t.patients)
+    labels = materialize(icu_stay_labels(t.icustays, t.admissions, t.patients))
     wide = wide_chart_events_labels(t.read("chartevents", ordered=True), t.item_dictionary)
-    one_hot = P.one_hot_panel(P.daily_panel(labels, wide, label_mode=True))
+    one_hot = materialize(P.one_hot_panel(P.daily_panel(labels, wide, label_mode=True)))
     feats = [c for c in one_hot.columns if c not in KEYS + ["RecordTime"] + P.PANEL_LABELS]
     return ehr_note_merge(one_hot, N.ordered_notes(spark, root), feats)
 
@@ -169,9 +170,9 @@ def cohort_funnel(admissions: DataFrame, stay_labels: DataFrame, wide: DataFrame
 
 def cohort_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    labels = icu_stay_labels(t.icustays, t.admissions, t.patients)
+    labels = materialize(icu_stay_labels(t.icustays, t.admissions, t.patients))
     wide = wide_chart_events(t.read("chartevents", ordered=True), t.item_dictionary)
-    panel = P.daily_panel(labels, wide)
+    panel = materialize(P.daily_panel(labels, wide))
     notes = N.discharge_notes_clean(t.discharge)
     return cohort_funnel(t.admissions, labels, wide, panel, notes)
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark import spec as S
+from clinspark.operators.stage import materialize
 from clinspark.plans import merge as M
 from clinspark.plans import older
 from clinspark.plans import panel as P
@@ -73,12 +74,6 @@ def _binary_report(scored: DataFrame, label: str) -> DataFrame:
     return per.join(area_df, SPLIT, "left")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write the prepared rows to the checkpoint folder once, so that iterative
-    fitting reads them instead of recomputing their lineage on every pass."""
-    return df.checkpoint(eager=True)
-
-
 def _fit_classifier(data: DataFrame, feature_cols: list[str], label: str) -> DataFrame:
     data = materialize(patient_split(data).withColumn(label, F.col(label).cast("double")))
     stages = _assembler(feature_cols) + [LogisticRegression(labelCol=label, featuresCol="features",

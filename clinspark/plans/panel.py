@@ -23,6 +23,7 @@ from clinspark import spec as S
 from clinspark.functions.values import gcs_sum, label_score
 from clinspark.operators.fold import fold_dates, last_non_null, observed_dates
 from clinspark.operators.onehot import one_hot
+from clinspark.operators.stage import materialize
 from clinspark.plans.chart import wide_chart_events, wide_chart_events_labels
 from clinspark.plans.stays import icu_stay_labels
 from clinspark.sources.tables import RawTables
@@ -82,7 +83,7 @@ def one_hot_panel(panel_labels: DataFrame, spec: S.FeatureSpec = S.DEFAULT_SPEC)
 
 def _inputs(spark: SparkSession, root: str, label_mode: bool = False):
     t = RawTables(spark, root)
-    labels = icu_stay_labels(t.icustays, t.admissions, t.patients)
+    labels = materialize(icu_stay_labels(t.icustays, t.admissions, t.patients))
     chart = t.read("chartevents", ordered=True)
     wide = (wide_chart_events_labels if label_mode else wide_chart_events)(chart, t.item_dictionary)
     return labels, wide

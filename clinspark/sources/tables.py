@@ -47,6 +47,10 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
                    ("cgid", L), ("iserror", I), ("text", STR)],
 }
 
+# Time columns whose text must parse: a bad value fails the scan instead of
+# becoming null (bedside-note dates and times, chart times).
+STRICT_TIMES = {"noteevents": {"chartdate", "charttime"}, "chartevents": {"charttime"}}
+
 # Name of the stored-order column added by ``read_table(..., ordered=True)``.
 SEQ = "_seq"
 # Bits reserved for the row position inside one file when several files are ranked.
@@ -85,11 +89,19 @@ def conform(df: DataFrame, name: str, columns: list[tuple[str, T.DataType]] | No
         if not _castable(have, t):
             raise SchemaError(f"table {name!r} column {c!r} has type {have.simpleString()}, "
                               f"which cannot be read as {t.simpleString()}")
-        out.append(F.col(c).cast(t).alias(c))
+        out.append(_parse(F.col(c), have, t, c in STRICT_TIMES.get(name, ())).alias(c))
     extra = [F.col(c) for c in (SEQ,) if c in present]
     return df.select(*out, *extra)
 
 
+def _parse(col: Column, have: T.DataType, want: T.DataType, strict: bool) -> Column:
+    """Cast to the declared type. Text that does not parse becomes null, except in
+    strict time columns, where the ANSI cast raises an error."""
+    if isinstance(have, T.StringType) and not strict:
+        return col.try_cast(want)
+    return col.cast(want)
+
+
 def _castable(have: T.DataType, want: T.DataType) -> bool:
     atomic = (T.NumericType, T.StringType, T.TimestampType, T.TimestampNTZType, T.DateType,
               T.BooleanType)

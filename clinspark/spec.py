@@ -3,7 +3,7 @@
 Everything that decides the shape of the model-ready tables lives here: the
 label and demographic columns, the 17 chart features in output order, which
 features are categorical, their one-hot vocabularies and the scores of the
-coma-scale labels. The values are part of the output contract and must not be
+coma-scale labels. The values are part of the output schema and must not be
 reordered: indicator columns follow the vocabulary order given here.
 """
 

@@ -12,7 +12,7 @@ import duckdb
 import pandas as pd
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files("clinspark.plans.sql").joinpath(f"{name}.sql").read_text()
 
 

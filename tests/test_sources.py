@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinspark.sources import fs
 from clinspark.sources.tables import SCHEMAS, SEQ, SchemaError, conform, read_csv_table, read_table, with_stored_order
@@ -53,3 +54,14 @@ def test_stored_order_across_files_and_splits(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == sorted(got) and len(got) == src.count()
+
+
+def test_bad_time_text(spark):
+    # Made-up rows with an unreadable admission time and an unreadable note time.
+    adm = spark.createDataFrame([("1", "10", "not a time")], "subject_id string, hadm_id string, admittime string")
+    typed = [("subject_id", T.LongType()), ("hadm_id", T.LongType()), ("admittime", T.TimestampNTZType())]
+    assert conform(adm, "admissions", typed).first().admittime is None
+    notes = spark.createDataFrame([("1", "soon")], "subject_id string, charttime string")
+    strict = [("subject_id", T.LongType()), ("charttime", T.TimestampNTZType())]
+    with pytest.raises(Exception):
+        conform(notes, "noteevents", strict).collect()
