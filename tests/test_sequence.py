@@ -2,12 +2,14 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from clinspark.operators.sequence import episodes, global_positions, with_neighbour
 
 
-def _rows(seed=3):
+def _rows(seed=3, gaps=(0, 1, 2, 5, 40)):
     # Made-up sequence: entity 1 holds most rows, a few small entities around it.
     rnd = random.Random(seed)
     rows = []
@@ -15,7 +17,7 @@ def _rows(seed=3):
     for entity, n in ((0, 5), (1, 900), (2, 1), (3, 40)):
         t = 0
         for _ in range(n):
-            t += rnd.choice([0, 1, 2, 5, 40])  # repeated times are broken by the id
+            t += rnd.choice(gaps)  # repeated times are broken by the id
             rows.append((entity, t, rid))
             rid += 1
     rnd.shuffle(rows)
@@ -64,18 +66,21 @@ def test_positions_dense_and_ordered(spark):
     assert [x._g for x in ordered] == list(range(len(got)))
 
 
-def test_neighbours_and_episodes_match_brute_force(spark):
-    rows = _rows()
+@pytest.mark.parametrize("method", ["range", "window", "auto"])
+@pytest.mark.parametrize("gaps", [(0, 1, 2, 5, 40), (1, 2)])
+def test_neighbours_and_episodes_match_brute_force(spark, method, gaps):
+    # With gaps of 1 or 2 only, each entity is one long episode crossing every partition.
+    rows = _rows(gaps=gaps)
     want_next, want_ep = _brute(rows)
     _split(spark)
     try:
         df = spark.createDataFrame(rows, "e long, t long, r long")
-        nb = {x.r: x.next_r for x in with_neighbour(df, ["e"], ["t", "r"], ["r"]).collect()}
-        prev = with_neighbour(df, ["e"], ["t", "r"], ["t"], prefix="prev_", offset=-1)
+        nb = {x.r: x.next_r for x in with_neighbour(df, ["e"], ["t", "r"], ["r"], method=method).collect()}
+        prev = with_neighbour(df, ["e"], ["t", "r"], ["t"], prefix="prev_", offset=-1, method=method)
         gap = F.col("t") - F.col("prev_t")
         cont = F.col("prev_exists") & (gap > 0) & (gap <= 3)
         ep = {x.r: (x.EpisodeID, x.EpisodeIndex, x.EpisodeSize)
-              for x in episodes(prev, ["e"], ["t", "r"], cont, row_id="r").collect()}
+              for x in episodes(prev, ["e"], ["t", "r"], cont, row_id="r", method=method).collect()}
     finally:
         _unsplit(spark)
     assert nb == want_next
