@@ -32,7 +32,7 @@ from clinspark.plans.chart import wide_chart_events, wide_chart_events_labels
 from clinspark.plans.merge import ehr_note_merge
 from clinspark.plans.stays import icu_stay_labels
 from clinspark.sources import fs
-from clinspark.sources.tables import RawTables
+from clinspark.sources.tables import SEQ, RawTables
 
 PARTS = ("ehr", "note", "icd")
 
@@ -86,12 +86,16 @@ def iv_paths(out: str, one_hot: bool = False, max_window: int = S.DEFAULT_MAX_WI
 
 def build_iv(spark: SparkSession, root: str, out: str, parts: Sequence[str] = PARTS, merge: bool = True,
              one_hot: bool = False, max_window: int = S.DEFAULT_MAX_WINDOW, overwrite: bool = False,
-             spec: S.FeatureSpec = S.DEFAULT_SPEC) -> DataFrame:
-    """Build the chosen ICU-system parts; returns one row per table written or reused."""
+             spec: S.FeatureSpec = S.DEFAULT_SPEC, tables: RawTables | None = None) -> DataFrame:
+    """Build the chosen ICU-system parts; returns one row per table written or reused.
+
+    ``tables`` reads the raw tables (default: Parquet under ``root``; pass
+    ``RawTables(spark, root, fmt='csv')`` for CSV exports).
+    """
     unknown = set(parts) - set(PARTS)
     if unknown:
         raise ValueError(f"unknown parts {sorted(unknown)}; choose from {PARTS}")
-    t = RawTables(spark, root)
+    t = tables or RawTables(spark, root)
     paths = iv_paths(out, one_hot, max_window)
     st = _Stages(spark, overwrite)
 
@@ -108,8 +112,8 @@ def build_iv(spark: SparkSession, root: str, out: str, parts: Sequence[str] = PA
 
     if "note" in parts:
         st.stage("notes", paths["notes"],
-                 lambda: N.ordered_notes(spark, root).orderBy(F.col("PatientID").asc_nulls_last(),
-                                                              F.col("RecordTime").asc_nulls_last()))
+                 lambda: N.discharge_notes_clean(t.read("discharge", ordered=True), keep=(SEQ,))
+                 .orderBy(F.col("PatientID").asc_nulls_last(), F.col("RecordTime").asc_nulls_last()))
 
     if merge:
         if not (fs.is_complete(spark, paths["panel"]) and fs.is_complete(spark, paths["notes"])):
@@ -141,9 +145,9 @@ def build_iv_run_job(spark: SparkSession, root: str) -> DataFrame:
     return build_iv(spark, root, fs.shared_scratch(spark, "build-iv"))
 
 
-def build_iii(spark: SparkSession, root: str, out: str) -> DataFrame:
+def build_iii(spark: SparkSession, root: str, out: str, tables: RawTables | None = None) -> DataFrame:
     """Write the older system's first-day notes, demographics and labelled notes (replacing old ones)."""
-    t = RawTables(spark, root)
+    t = tables or RawTables(spark, root)
     st = _Stages(spark, overwrite=True)
     first = st.stage("first_day_notes", f"{out}/first_day_notes",
                      lambda: older.first_day_notes(t.read("noteevents", ordered=True)))

@@ -72,3 +72,9 @@ def raw_table_checks(t: RawTables) -> DataFrame:
 def raw_table_checks_job(spark: SparkSession, root: str) -> DataFrame:
     return raw_table_checks(RawTables(spark, root))
 
+
+
+def write_raw_table_checks(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Run the raw-table checks, write the report to ``out`` and return it as written."""
+    raw_table_checks(RawTables(spark, root)).coalesce(1).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

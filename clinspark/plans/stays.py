@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark import spec as S
-from clinspark.functions.labels import (binary_sex, days_between, died_within, flag, readmitted)
+from clinspark.functions.labels import binary_sex, days_between, died_within, readmitted
 from clinspark.operators.sequence import episodes, with_neighbour
 from clinspark.sources.tables import RawTables
 
@@ -204,3 +204,9 @@ def stay_validation(icustays: DataFrame, admissions: DataFrame, patients: DataFr
 def stay_validation_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return stay_validation(t.icustays, t.admissions, t.patients)
+
+
+def write_stay_quarantine(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the stays that fail validation to a quarantine table at ``out`` and return it."""
+    stay_validation_job(spark, root).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

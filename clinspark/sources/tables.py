@@ -123,24 +123,32 @@ def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False)
     return conform(df, name)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False,
+# Raw tables whose text fields may hold line breaks; their CSV files are read whole.
+MULTILINE = {"discharge", "noteevents"}
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool | None = None,
                    ordered: bool = False) -> DataFrame:
     """Scan a CSV export with a header row, binding columns by header name.
 
     Every column is read as text and then cast to the declared type, so the
     column order of the file does not matter and extra columns are ignored.
-    Quoted fields may hold commas, doubled quotes and (with ``multi_line``)
-    line breaks; leading and trailing spaces inside fields are kept. A
-    multi-line file cannot be split, so it is read by one task per file. The
-    CSV source exposes no row index, so ``ordered`` uses the file path and the
-    position of the row within its read task, which is the stored order when
-    each file is read whole (always with ``multi_line``).
+    Quoted fields may hold commas, doubled quotes and (with ``multi_line``,
+    on by default for note tables) line breaks; leading and trailing spaces
+    inside fields are kept. A multi-line file cannot be split, so it is read by
+    one task per file. With ``ordered`` the stored order ``_seq`` is (file
+    path, start of the file split, position of the row in its task), which
+    follows the file however Spark packs the splits into tasks.
     """
+    if multi_line is None:
+        multi_line = name in MULTILINE
     df = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
     if ordered:
-        df = df.withColumn(SEQ, F.monotonically_increasing_id())
+        seq = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                       F.monotonically_increasing_id().alias("row"))
+        df = df.withColumn(SEQ, seq)
     return conform(df, name)
 
 
@@ -169,13 +177,27 @@ def order_of(df: DataFrame, seq: str = SEQ) -> Column:
 
 
 class RawTables:
-    """Lazy access to the raw tables under one root folder, by column name."""
+    """Lazy access to the raw tables under one root folder, by column name.
+
+    With ``fmt='csv'`` the tables are CSV exports at ``<root>/<name>.csv``, or
+    at the relative paths given in ``paths`` (a file, folder or glob each).
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", paths: dict | None = None):
+        if fmt not in ("parquet", "csv"):
+            raise ValueError(f"unknown format {fmt!r}")
         self.spark = spark
         self.root = root
+        self.fmt = fmt
+        self.paths = paths or {}
 
     def read(self, name: str, ordered: bool = False) -> DataFrame:
+        if self.fmt == "csv":
+            rel = self.paths.get(name, f"{name}.csv")
+            return read_csv_table(self.spark, f"{self.root.rstrip('/')}/{rel}", name, ordered=ordered)
+        if name in self.paths:
+            df = self.spark.read.parquet(f"{self.root.rstrip('/')}/{self.paths[name]}")
+            return conform(with_stored_order(df) if ordered else df, name)
         return read_table(self.spark, self.root, name, ordered=ordered)
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -71,3 +71,44 @@ def test_build_iii(spark, sf0001):
     again = _report(build.build_iii(spark, sf0001, out))
     assert again["note_labels"]["rows"] == rep["note_labels"]["rows"]
     assert all(r["reused"] == 0 for r in again.values())
+
+
+def test_check_report_and_quarantine_are_written(spark, sf0001):
+    from clinspark.plans import checks, stays
+    out = fs.shared_scratch(spark, "t-checks")
+    rep = checks.write_raw_table_checks(spark, sf0001, out + "/checks")
+    assert rep.count() == checks.raw_table_checks_job(spark, sf0001).count() == 16
+    q = stays.write_stay_quarantine(spark, sf0001, out + "/quarantine")
+    assert q.count() == stays.stay_validation_job(spark, sf0001).count()
+    assert fs.is_complete(spark, out + "/checks") and fs.is_complete(spark, out + "/quarantine")
+
+
+def test_build_from_csv_exports_matches_parquet(spark, sf001):
+    from clinspark.sources.tables import SCHEMAS, RawTables
+    csv_root = fs.shared_scratch(spark, "t-csv-root")
+    t = RawTables(spark, sf001)
+    for name in SCHEMAS:
+        df = t.read(name, ordered=True)
+        # Several files per table, written in stored order, so splits and file order both matter.
+        parts = 3 if name == "chartevents" else 1
+        (df.repartitionByRange(parts, "_seq").sortWithinPartitions("_seq").drop("_seq").write
+           .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+           .csv(f"{csv_root}/{name}.csv"))
+    csv_tables = RawTables(spark, csv_root, fmt="csv")
+    a, b = fs.shared_scratch(spark, "t-from-csv"), fs.shared_scratch(spark, "t-from-parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "262144")
+    try:
+        build.build_iv(spark, csv_root, a, tables=csv_tables)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    build.build_iv(spark, sf001, b)
+    for key in ("stays", "events", "panel", "merged", "prescriptions"):
+        x = spark.read.parquet(build.iv_paths(a)[key])
+        y = spark.read.parquet(build.iv_paths(b)[key]).select(*x.columns)
+        assert x.count() == y.count() and x.exceptAll(y).count() == 0, key
+    build.build_iii(spark, csv_root, a + "-iii", tables=csv_tables)
+    build.build_iii(spark, sf001, b + "-iii")
+    x = spark.read.parquet(a + "-iii/note_labels")
+    y = spark.read.parquet(b + "-iii/note_labels").select(*x.columns)
+    assert x.count() == y.count() and x.exceptAll(y).count() == 0
