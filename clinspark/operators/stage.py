@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-
-def has_checkpoint_dir(df: DataFrame) -> bool:
-    spark = df.sparkSession
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+from clinspark.sources import fs
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -17,9 +14,9 @@ def materialize(df: DataFrame) -> DataFrame:
     panel before the merge) and whose plan cannot be shared between the reads,
     and for rows an iterative algorithm scans many times. The checkpoint lives
     in the folder named by ``spark.checkpoint.dir``, which the whole cluster
-    sees, so it also cuts the lineage an executor loss would replay. Without
-    a checkpoint folder the plan is returned unchanged.
+    sees, so it also cuts the lineage an executor loss would replay.
     """
-    if not has_checkpoint_dir(df):
-        return df
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(fs.checkpoint_dir(df.sparkSession))
     return df.checkpoint(eager=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,14 +46,23 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def shared_scratch(spark: SparkSession, name: str) -> str:
-    """A new folder under the cluster's shared checkpoint folder, for one run.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir`` or the context.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory); a machine-local temporary folder would not be visible to other
-    executors.
+    Only a local-mode session (one machine, so any folder is shared) without
+    one gets a fresh temporary folder; on a cluster a missing setting is an error,
+    since a machine-local folder would not be visible to other executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if base:
+        return base
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clinspark-checkpoint-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
+def shared_scratch(spark: SparkSession, name: str) -> str:
+    """A new folder under the cluster's shared checkpoint folder, for one run."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
