@@ -20,3 +20,20 @@ def materialize(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(fs.checkpoint_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as one large file or row group is read by one task; before
+    CPU-heavy row work with no shuffle of its own (text cleaning), its rows are
+    spread round-robin over the default parallelism. A table that already
+    splits into at least that many tasks is returned unchanged, so large tables
+    never pay the extra shuffle. A streaming DataFrame is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

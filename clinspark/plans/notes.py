@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark.functions.text import clean_text, word_count
+from clinspark.operators.stage import spread
 from clinspark.sources.tables import SEQ, RawTables
 
 NOTE_COLUMNS = ["PatientID", "RecordTime", "AdmissionID", "Text"]
@@ -21,7 +22,7 @@ def discharge_notes_clean(discharge: DataFrame, keep: tuple[str, ...] = ()) -> D
     ``keep`` names extra source columns to carry along (for example the stored
     order ``_seq`` or ``note_id``).
     """
-    return discharge.select(
+    return spread(discharge).select(
         F.col("subject_id").alias("PatientID"),
         F.col("charttime").alias("RecordTime"),
         F.col("hadm_id").alias("AdmissionID"),
