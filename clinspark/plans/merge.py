@@ -171,7 +171,7 @@ def cohort_funnel(admissions: DataFrame, stay_labels: DataFrame, wide: DataFrame
 def cohort_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     labels = materialize(icu_stay_labels(t.icustays, t.admissions, t.patients))
-    wide = wide_chart_events(t.read("chartevents", ordered=True), t.item_dictionary)
+    wide = materialize(wide_chart_events(t.read("chartevents", ordered=True), t.item_dictionary))
     panel = materialize(P.daily_panel(labels, wide))
     notes = N.discharge_notes_clean(t.discharge)
     return cohort_funnel(t.admissions, labels, wide, panel, notes)
