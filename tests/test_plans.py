@@ -60,3 +60,16 @@ def test_panel_and_merge_invariants(spark, sf001):
     labels = stays.icu_stay_labels_job(spark, sf001)
     cols = ["Outcome", "Readmission", "InUnitOutcome", "InHospitalOutcome", "Sex"]
     assert labels.where(" or ".join(f"{c} is null" for c in cols)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["daily_panel", "icu_stay_labels", "iii_note_labels"])
+def test_same_result_for_any_session_time_zone(spark, sf001, name):
+    results = []
+    for tz in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            results.append(JOBS[name](spark, sf001).collect())
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    a, b = (sorted(map(tuple, r), key=repr) for r in results)
+    assert a == b
