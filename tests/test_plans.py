@@ -73,3 +73,20 @@ def test_same_result_for_any_session_time_zone(spark, sf001, name):
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     a, b = (sorted(map(tuple, r), key=repr) for r in results)
     assert a == b
+
+
+def test_chart_scan_reads_only_needed_columns(spark, sf0001):
+    plan = _plan(chart.wide_chart_events_job(spark, sf0001))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "chartevents" in line]
+    assert scans
+    for unused in ("caregiver_id", "valueuom", "warning", "storetime"):
+        assert all(unused not in s for s in scans), unused
+
+
+def test_cutoff_filter_reaches_the_scan(spark, sf0001):
+    from pyspark.sql import functions as G
+    from clinspark.sources.tables import RawTables
+    from clinspark.plans.upserts import DEFAULT_CUTOFF
+    early = RawTables(spark, sf0001).read("chartevents", ordered=True).where(G.col("storetime") < G.lit(DEFAULT_CUTOFF))
+    plan = _plan(early)
+    assert "PushedFilters: [IsNotNull(storetime), LessThan(storetime," in plan
