@@ -120,6 +120,21 @@ def cohort_diagnosis_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return cohort_diagnosis_counts(cohort_diagnoses_job(spark, root))
 
 
+def cohort_procedure_counts(procedures: DataFrame) -> DataFrame:
+    """Frequency of each (icd_version, icd_code) in the cohort's procedures, with their date span."""
+    return procedures.groupBy("icd_version", "icd_code").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("PatientID", "AdmissionID").alias("admissions"),
+        F.count_distinct("PatientID").alias("patients"),
+        F.min("chartdate").alias("first_chartdate"),
+        F.max("chartdate").alias("last_chartdate"),
+    )
+
+
+def cohort_procedure_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return cohort_procedure_counts(cohort_procedures_job(spark, root))
+
+
 def cohort_drug_gsn_counts(prescriptions: DataFrame) -> DataFrame:
     """Frequency of each stored gsn value in the cohort's prescriptions."""
     return prescriptions.groupBy("gsn").agg(
