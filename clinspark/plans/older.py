@@ -135,3 +135,33 @@ def note_labels(demographics: DataFrame, first_notes: DataFrame) -> DataFrame:
 
 def iii_note_labels_job(spark: SparkSession, root: str) -> DataFrame:
     return note_labels(iii_admission_demographics_job(spark, root), iii_first_day_notes_job(spark, root))
+
+
+def admission_note_coverage(admissions_iii: DataFrame, noteevents: DataFrame) -> DataFrame:
+    """Per older-system admission: its notes left after each filter stage, and whether
+    it gets a first-day document (so whether it reaches the labelled note table)."""
+    adm = admissions_iii.select("subject_id", "hadm_id").distinct()
+    keys = ["subject_id", "hadm_id"]
+    loaded = noteevents.groupBy(*keys).agg(F.count(F.lit(1)).alias("notes_loaded"))
+    d = dedup_notes(noteevents)
+    no_err = F.col("iserror").isNull()
+    qual = no_err & F.col("category").isin(list(S.NOTE_CATEGORIES))
+    staged = d.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("notes_deduplicated"),
+        F.count_if(no_err).alias("notes_no_error"),
+        F.count_if(qual).alias("notes_qualifying"),
+        F.min(F.when(qual, F.col("chartdate"))).alias("first_note_date"),
+    )
+    j = adm.join(loaded, keys, "left").join(staged, keys, "left")
+    counts = ["notes_loaded", "notes_deduplicated", "notes_no_error", "notes_qualifying"]
+    return j.select(
+        F.col("subject_id").alias("PatientID"), F.col("hadm_id").alias("AdmissionID"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        "first_note_date",
+        (F.coalesce(F.col("notes_qualifying"), F.lit(0)) > 0).cast("int").alias("has_document"),
+    )
+
+
+def admission_note_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return admission_note_coverage(t.admissions_iii, t.read("noteevents", ordered=True))
