@@ -3,10 +3,13 @@
 ``build_iv`` writes the ICU-system tables in the order ehr (stay labels, wide
 chart table, daily panel), note (cleaned discharge notes), merge (panel and
 notes) and icd (cohort code tables), whatever order the parts are given in.
-Each output is a Parquet folder whose path names its mode and window; Spark's
-committer writes the ``_SUCCESS`` marker only after the whole folder is
-written, so a folder without it (a stopped run) is rebuilt and a complete one
-is reused unless ``overwrite`` is set. The merge is skipped with a warning
+Each output is a table folder whose path names its mode and window. Every
+build writes a new run folder inside it (``run-<start time>-<id>``), and
+Spark's committer writes the ``_SUCCESS`` marker only after the whole run
+folder is written. The newest complete run is the table's current content: it
+is reused unless ``overwrite`` is set, and a stopped run (no marker) is
+ignored and built again in a fresh folder. Nothing is deleted; older runs stay
+until their owner removes them. The merge is skipped with a warning
 when the panel or the notes are missing, and the icd part fails when the
 merged table is missing.
 
@@ -48,11 +51,13 @@ class _Stages:
         self.done: list[tuple[str, str, int]] = []
 
     def stage(self, name: str, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-        reused = int(not self.overwrite and fs.is_complete(self.spark, path))
-        if not reused:
-            build().write.mode("overwrite").parquet(path)
-        self.done.append((name, path, reused))
-        return self.spark.read.parquet(path)
+        current = None if self.overwrite else fs.latest_complete_run(self.spark, path)
+        reused = int(current is not None)
+        if current is None:
+            current = fs.new_run_dir(path)
+            build().write.mode("errorifexists").parquet(current)
+        self.done.append((name, current, reused))
+        return self.spark.read.parquet(current)
 
     def report(self) -> DataFrame:
         parts = []
@@ -67,8 +72,16 @@ class _Stages:
         return out
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current (newest complete) content of a built table folder."""
+    run = fs.latest_complete_run(spark, path)
+    if run is None:
+        raise MissingInput(f"no complete output at {path}")
+    return spark.read.parquet(run)
+
+
 def iv_paths(out: str, one_hot: bool = False, max_window: int = S.DEFAULT_MAX_WINDOW) -> dict[str, str]:
-    """Output folder of each table; mode and window are part of the path."""
+    """Table folder of each output; mode and window are part of the path."""
     mode = "onehot" if one_hot else "numeric"
     events = "labels" if one_hot else "numeric"
     merged = f"{out}/merged-{mode}-w{max_window}"
@@ -116,21 +129,21 @@ def build_iv(spark: SparkSession, root: str, out: str, parts: Sequence[str] = PA
                  .orderBy(F.col("PatientID").asc_nulls_last(), F.col("RecordTime").asc_nulls_last()))
 
     if merge:
-        if not (fs.is_complete(spark, paths["panel"]) and fs.is_complete(spark, paths["notes"])):
+        if not (fs.latest_complete_run(spark, paths["panel"]) and fs.latest_complete_run(spark, paths["notes"])):
             warnings.warn("the merge needs both the daily panel and the note table; skipping the merge",
                           RuntimeWarning, stacklevel=2)
         else:
-            panel = spark.read.parquet(paths["panel"])
-            note_table = spark.read.parquet(paths["notes"])
+            panel = read_current(spark, paths["panel"])
+            note_table = read_current(spark, paths["notes"])
             feats = [c for c in panel.columns if c not in P.KEYS + ["RecordTime"] + P.PANEL_LABELS]
             st.stage("merged", paths["merged"],
                      lambda: ehr_note_merge(panel, note_table, feats).orderBy("RecordID", "RecordTime"))
 
     if "icd" in parts:
-        if not fs.is_complete(spark, paths["merged"]):
+        if not fs.latest_complete_run(spark, paths["merged"]):
             raise MissingInput(f"the cohort tables need the merged table at {paths['merged']}; "
                                "build it first with merge=True")
-        cohort = spark.read.parquet(paths["merged"]).select(*P.KEYS).distinct()
+        cohort = read_current(spark, paths["merged"]).select(*P.KEYS).distinct()
         for name, table in (("diagnoses", "diagnoses_icd"), ("procedures", "procedures_icd"),
                             ("prescriptions", "prescriptions")):
             st.stage(name, paths[name], lambda table=table: restrict_to_cohort(t.read(table), cohort))
@@ -146,7 +159,10 @@ def build_iv_run_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_iii(spark: SparkSession, root: str, out: str, tables: RawTables | None = None) -> DataFrame:
-    """Write the older system's first-day notes, demographics and labelled notes (replacing old ones)."""
+    """Write the older system's first-day notes, demographics and labelled notes.
+
+    Every call builds new runs, which become the tables' current content.
+    """
     t = tables or RawTables(spark, root)
     st = _Stages(spark, overwrite=True)
     first = st.stage("first_day_notes", f"{out}/first_day_notes",

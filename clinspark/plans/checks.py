@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark.operators.joins import broadcast_bounded
+from clinspark.sources import fs
 from clinspark.sources.tables import RawTables
 
 
@@ -75,6 +76,7 @@ def raw_table_checks_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_raw_table_checks(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Run the raw-table checks, write the report to ``out`` and return it as written."""
-    raw_table_checks(RawTables(spark, root)).coalesce(1).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Run the raw-table checks, write the report as a new run under ``out`` and return it."""
+    run = fs.new_run_dir(out)
+    raw_table_checks(RawTables(spark, root)).coalesce(1).write.mode("errorifexists").parquet(run)
+    return spark.read.parquet(run)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clinspark import spec as S
 from clinspark.functions.labels import binary_sex, days_between, died_within, readmitted
 from clinspark.operators.sequence import episodes, with_neighbour
+from clinspark.sources import fs
 from clinspark.sources.tables import RawTables
 
 STAY_ORDER = ("intime", "stay_id")
@@ -207,6 +208,7 @@ def stay_validation_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_stay_quarantine(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the stays that fail validation to a quarantine table at ``out`` and return it."""
-    stay_validation_job(spark, root).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Write the stays that fail validation as a new run of the quarantine table at ``out``."""
+    run = fs.new_run_dir(out)
+    stay_validation_job(spark, root).write.mode("errorifexists").parquet(run)
+    return spark.read.parquet(run)

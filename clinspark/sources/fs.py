@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,33 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    p, fsys = _path(spark, path)
+    if not fsys.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fsys.listStatus(p) if st.isDirectory())
+
+
+RUN_PREFIX = "run-"
+
+
+def new_run_dir(path: str) -> str:
+    """A new, never used run folder under a table folder; run names sort by start time."""
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+    return f"{path.rstrip('/')}/{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_complete_run(spark: SparkSession, path: str) -> str | None:
+    """The newest run folder of a table that holds a finished write, if any."""
+    runs = [d for d in list_dirs(spark, path) if d.startswith(RUN_PREFIX)]
+    for name in reversed(runs):
+        run = f"{path.rstrip('/')}/{name}"
+        if is_complete(spark, run):
+            return run
+    return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir`` or the context.
 

@@ -25,13 +25,16 @@ def test_build_iv_reuse_and_rebuild(spark, sf0001):
     second = _report(build.build_iv(spark, sf0001, out, parts=["icd", "note", "ehr"]))
     assert all(r["reused"] == 1 for r in second.values())
 
-    # A stopped run leaves a folder without its completion marker; it is rebuilt.
+    # A stopped run leaves a run folder without its completion marker; it is ignored and built again.
     panel_path = build.iv_paths(out)["panel"]
-    local = panel_path.replace("file:", "")
+    run = fs.latest_complete_run(spark, panel_path)
+    local = run.replace("file:", "")
     os.remove(os.path.join(local, "_SUCCESS"))
     third = _report(build.build_iv(spark, sf0001, out))
     assert third["panel"]["reused"] == 0 and third["stays"]["reused"] == 1
     assert third["panel"]["rows"] == first["panel"]["rows"]
+    assert fs.latest_complete_run(spark, panel_path) != run
+    assert len(fs.list_dirs(spark, panel_path)) == 2
 
     forced = _report(build.build_iv(spark, sf0001, out, parts=["ehr"], merge=False, overwrite=True))
     assert set(forced) == {"stays", "events", "panel"} and all(r["reused"] == 0 for r in forced.values())
@@ -50,8 +53,8 @@ def test_build_iv_one_hot(spark, sf0001):
     out = fs.shared_scratch(spark, "t-build-onehot")
     rep = _report(build.build_iv(spark, sf0001, out, one_hot=True))
     paths = build.iv_paths(out, one_hot=True)
-    p = spark.read.parquet(paths["panel"])
-    m = spark.read.parquet(paths["merged"])
+    p = build.read_current(spark, paths["panel"])
+    m = build.read_current(spark, paths["merged"])
     n_ind = sum(len(S.VOCABULARY[f]) for f in S.CATEGORICAL)
     assert n_ind == 47
     assert len(p.columns) == 8 + 12 + 47
@@ -80,7 +83,7 @@ def test_check_report_and_quarantine_are_written(spark, sf0001):
     assert rep.count() == checks.raw_table_checks_job(spark, sf0001).count() == 16
     q = stays.write_stay_quarantine(spark, sf0001, out + "/quarantine")
     assert q.count() == stays.stay_validation_job(spark, sf0001).count()
-    assert fs.is_complete(spark, out + "/checks") and fs.is_complete(spark, out + "/quarantine")
+    assert fs.latest_complete_run(spark, out + "/checks") and fs.latest_complete_run(spark, out + "/quarantine")
 
 
 def test_build_from_csv_exports_matches_parquet(spark, sf001):
@@ -104,11 +107,11 @@ def test_build_from_csv_exports_matches_parquet(spark, sf001):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     build.build_iv(spark, sf001, b)
     for key in ("stays", "events", "panel", "merged", "prescriptions"):
-        x = spark.read.parquet(build.iv_paths(a)[key])
-        y = spark.read.parquet(build.iv_paths(b)[key]).select(*x.columns)
+        x = build.read_current(spark, build.iv_paths(a)[key])
+        y = build.read_current(spark, build.iv_paths(b)[key]).select(*x.columns)
         assert x.count() == y.count() and x.exceptAll(y).count() == 0, key
     build.build_iii(spark, csv_root, a + "-iii", tables=csv_tables)
     build.build_iii(spark, sf001, b + "-iii")
-    x = spark.read.parquet(a + "-iii/note_labels")
-    y = spark.read.parquet(b + "-iii/note_labels").select(*x.columns)
+    x = build.read_current(spark, a + "-iii/note_labels")
+    y = build.read_current(spark, b + "-iii/note_labels").select(*x.columns)
     assert x.count() == y.count() and x.exceptAll(y).count() == 0
