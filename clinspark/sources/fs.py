@@ -38,7 +38,8 @@ RUN_PREFIX = "run-"
 
 def new_run_dir(path: str) -> str:
     """A new, never used run folder under a table folder; run names sort by start time."""
-    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+    now = time.time_ns() // 1000
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(now // 1_000_000)) + f"{now % 1_000_000:06d}"
     return f"{path.rstrip('/')}/{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
