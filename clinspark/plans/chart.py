@@ -80,16 +80,29 @@ def wide_chart_events_labels(chartevents: DataFrame, dictionary: DataFrame,
                              spec: S.FeatureSpec = S.DEFAULT_SPEC, order: Column | None = None) -> DataFrame:
     """The wide chart table in label mode: coma-scale parts keep the charted text label.
 
-    The total is the sum of the labels' scores, an unscored or missing label counting 0.
+    The numeric variables are pivoted over all readings by a hash aggregate; the
+    text labels need a sort-based aggregate, so it runs over the coma-scale
+    readings only. Both results are hash-partitioned on the same keys, so the
+    full outer join that puts them side by side adds no shuffle. The total is
+    the sum of the labels' scores, an unscored or missing label counting 0.
     """
     order = F.col(SEQ) if order is None else order
     readings = mapped_readings(chartevents, dictionary, spec)
-    values = {"*": F.col(STD)}
-    for c in spec.gcs_components:
-        values[c] = F.col("value")
-    wide = _wide(readings, spec, values, order)
-    parts = [label_score(F.col(S.column_name(c)), c, spec) for c in spec.gcs_components]
-    wide = wide.withColumn(S.column_name(spec.gcs_total), gcs_sum(parts))
+    keyed = readings.withColumnsRenamed({"subject_id": "PatientID", "hadm_id": "AdmissionID",
+                                         "stay_id": "StayID", "charttime": "RecordTime"})
+    gcs = list(spec.gcs_components)
+    numeric_vars = [v for v in spec.charted if v not in gcs]
+    numeric = pivot_last(keyed, WIDE_KEYS, "variable", {"*": F.col(STD)}, order, numeric_vars,
+                         [S.column_name(v) for v in numeric_vars], keep_empty=True)
+    labels = pivot_last(keyed.where(F.col("variable").isin(gcs)), WIDE_KEYS, "variable", {"*": F.col("value")},
+                        order, gcs, [S.column_name(v) for v in gcs], keep_empty=True)
+    wide = numeric.join(labels, WIDE_KEYS, "full_outer")
+    names = [S.column_name(v) for v in spec.charted]
+    any_value = F.lit(False)
+    for n in names:
+        any_value = any_value | F.col(n).isNotNull()
+    parts = [label_score(F.col(S.column_name(c)), c, spec) for c in gcs]
+    wide = wide.where(any_value).withColumn(S.column_name(spec.gcs_total), gcs_sum(parts))
     return wide.select("PatientID", "RecordTime", "AdmissionID", "StayID", *spec.columns())
 
 
