@@ -65,3 +65,25 @@ def test_bad_time_text(spark):
     strict = [("subject_id", T.LongType()), ("charttime", T.TimestampNTZType())]
     with pytest.raises(Exception):
         conform(notes, "noteevents", strict).collect()
+
+
+def test_spread_only_narrow_scans(spark):
+    from clinspark.operators.stage import spread
+    target = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(0, 100, 1, target * 2)
+    assert spread(narrow).rdd.getNumPartitions() == target
+    assert spread(wide) is wide
+
+
+def test_newest_complete_run_wins(spark):
+    table = fs.shared_scratch(spark, "t-runs")
+    older = fs.new_run_dir(table)
+    spark.range(3).write.parquet(older)
+    newer = fs.new_run_dir(table)
+    spark.range(5).write.parquet(newer)
+    assert fs.latest_complete_run(spark, table) == newer
+    # A run whose completion marker is missing (a stopped write) is skipped.
+    import os
+    os.remove(os.path.join(newer.replace("file:", ""), "_SUCCESS"))
+    assert fs.latest_complete_run(spark, table) == older
