@@ -55,7 +55,7 @@ def host_rates(judged: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, max_host_rate: float = 0.6, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Per document: its counts, ``base_failed``, ``host_rate`` of a bad host, and ``kept``.
+    """Per document: its counts, ``base_failed``, ``kept``, the ``host_rate`` of a bad host, and a hash of its text.
 
     A document fails if it has under 50 words or if over half of them lie in repeated three-word windows.
     A host is bad if its drawn-in failure rate is above ``max_host_rate``; its other documents stay
@@ -63,15 +63,16 @@ def judge(docs: DataFrame, max_host_rate: float = 0.6, id_col: str = "doc_id", t
     null host gets no verdict. Repeated rows count each time; an empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).cast("string").alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = rows.withColumn("text_key", F.xxhash64("text"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = saved(measures(rows).withColumn("base_failed", failed), "judged")
     bad = saved(host_rates(judged).where(F.col("rate") > max_host_rate).select("host", F.col("rate").alias("host_rate")), "bad-hosts")
     plain: Column = (10 * F.col("n_symbols") <= F.col("word_chars")) & (F.col("n_dup_lines") == 0)
     return judged.join(bad, "host", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("host_rate").isNull() | plain)).alias("kept"), "host", "host_rate")
+        (~F.col("base_failed") & (F.col("host_rate").isNull() | plain)).alias("kept"), "host", "host_rate", "text_key")
 
 
 def quality_query(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts and verdicts for all documents; the source is the host."""
-    return judge(spark.read.parquet(f"{root}/documents.parquet"))
+    return judge(spark.read.parquet(f"{root}/documents.parquet")).drop("text_key")
