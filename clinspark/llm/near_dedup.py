@@ -5,9 +5,9 @@
    bitmap that holds the parity of how many samples fell on each bit. The XOR of two sketches
    estimates how many samples differ, most precisely where the sets are alike.
 3. In each bucket the smallest id is compared with the rest, so a group of n near copies gives
-   n - 1 pairs. Where a bucket still holds parts without a link, a second member does the same,
-   and at last all pairs between the parts that remain are compared. Links inside
-   one part can't change the components, so none that matters is lost.
+   n - 1 pairs. Where a bucket still holds parts without a link, its most typical member does the
+   same. At last members outside a bucket's largest part are compared with all other parts, but for pairs that can't
+   share enough shingles. Links inside one part can't change the components, so none that matters is lost.
 4. Pairs that pass the sketch are confirmed on their whole shingle sets.
 """
 
@@ -119,6 +119,17 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent:
     return both.where(100 * shared >= percent * (F.size("set_u") + F.size("set_v") - shared)).select("u", "v")
 
 
+def _reach(nodes: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, size, reach): how many of a set's shingles any other of these sets has.
+
+    No two sets can share more than the smaller reach, which rules out most pairs of far members of a group.
+    """
+    alone = sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    sizes = sketches.join(nodes, "node", "left_semi").join(alone, "node", "left")
+    return saved(sizes.select("node", F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("reach")), "reach")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document (doc_id, n_shingles, component_id, kept): its group of near copies.
 
@@ -143,22 +154,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     sets = saved(texts.mapInArrow(_sets(shingle), f"node {kind}, shingles array<long>"), "shingle-sets")
 
     links = saved(_confirmed(members.where("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v")), sketches, sets, percent), "links")
+    reach = None
     for last in (False, True):
         part = components(links)
-        parts = members.join(part, "node", "left").select("bucket", "node", "hub", F.coalesce("component", "node").alias("part"))
+        parts = members.join(part, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
         mixed = parts.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a <> b").select("bucket")
         parts = saved(parts.join(mixed, "bucket"), "parts")
         if parts.isEmpty():
             break
+        reach = reach or _reach(parts.select("node").distinct(), sketches, sets)
+        parts = parts.join(reach, "node")
         if last:
-            largest = parts.groupBy("bucket", "part").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max_by("part", "n").alias("largest"))
-            outside = parts.join(largest, "bucket").where("part <> largest").select("bucket", F.col("node").alias("u"), F.col("part").alias("part_u"))
-            pairs = parts.withColumnRenamed("node", "v").join(outside, "bucket").where("part <> part_u")
+            largest = parts.groupBy("bucket", "part").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max_by("part", "n").alias("part"))
+            one = parts.join(largest, ["bucket", "part"], "left_anti")
         else:
-            own = parts.where("node = hub").select("bucket", F.col("part").alias("hub_part"))
-            second = parts.join(own, "bucket").where("part <> hub_part").groupBy("bucket").agg(F.min(F.struct("node", "part")).alias("s"))
-            pairs = parts.withColumnRenamed("node", "v").join(second.select("bucket", F.col("s.node").alias("u"), F.col("s.part").alias("part_u")), "bucket").where("part <> part_u and v <> hub")
-        pairs = pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+            centre = F.max_by(F.struct("node", "part", "size", "reach"), F.struct(F.col("reach") / F.col("size"), "node"))
+            one = parts.groupBy("bucket").agg(centre.alias("c")).select("bucket", "c.*")
+        one = one.select("bucket", *[F.col(c).alias(f"{c}_u") for c in ("node", "part", "size", "reach")])
+        most = F.least("reach", "reach_u")
+        pairs = parts.join(one, (parts["bucket"] == one["bucket"]) & (F.col("part") != F.col("part_u")) & (
+            100 * most >= percent * (F.col("size") + F.col("size_u") - most)))
+        pairs = pairs.select(F.greatest("node", "node_u").alias("u"), F.least("node", "node_u").alias("v"))
         links = saved(links.union(_confirmed(pairs, sketches, sets, percent)), "links")
     else:
         part = components(links)
