@@ -16,10 +16,9 @@ its dense position ``g`` in the global order from per-partition row counts
 
 The order must be total (end it with a unique column).
 
-When the whole input is small (checked by a row count that stops at
-``WINDOW_MAX_ROWS``), a plain window per entity is used instead: no task can
-then receive more rows than that bound, and the job avoids the sampling and
-counting passes of the range path.
+The ranged rows are stored once, with their partition and place, and all later steps read
+them from there. Range partitions are sampled anew whenever Spark plans them, so positions
+from separate passes would not fit together.
 """
 
 from __future__ import annotations
@@ -29,44 +28,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinspark.operators.stage import materialize
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
-# Largest input for which one task may hold every row of an entity.
-WINDOW_MAX_ROWS = 1_000_000
 G = "_g"
 PART = "_part"
 
 
-def _small(df: DataFrame, method: str) -> bool:
-    if method not in ("auto", "window", "range"):
-        raise ValueError(f"unknown method {method!r}")
-    if method == "auto":
-        return df.limit(WINDOW_MAX_ROWS + 1).count() <= WINDOW_MAX_ROWS
-    return method == "window"
-
-
-def _window_neighbour(df, by, order, cols, prefix, offset):
-    w = Window.partitionBy(*by).orderBy(*_sort_cols([], order))
-    fn = F.lead if offset > 0 else F.lag
-    n = abs(offset)
-    out = df.withColumn(prefix + "exists", fn(F.lit(True), n).over(w).isNotNull())
-    for c in cols:
-        out = out.withColumn(prefix + c, fn(F.col(c), n).over(w))
-    return out
-
-
-def _window_episodes(df, by, order, continues, row_id, episode, index, size):
-    w = Window.partitionBy(*by).orderBy(*_sort_cols([], order))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = (df.withColumn("_start", ~F.coalesce(continues, F.lit(False)))
-           .withColumn("_pos", F.row_number().over(w)))
-    start_pos = F.when(F.col("_start"), F.col("_pos"))
-    out = (out.withColumn("_sp", F.max(start_pos).over(upto))
-           .withColumn(episode, F.max_by(F.when(F.col("_start"), F.col(row_id)), start_pos).over(upto))
-           .withColumn(index, (F.col("_pos") - F.col("_sp") + 1).cast("int")))
-    out = out.withColumn(size, F.count(F.lit(1)).over(Window.partitionBy(*by, episode)).cast("int"))
-    return out.drop("_start", "_pos", "_sp")
-
-
 def _sort_cols(by: Sequence[str], order: Sequence[str | Column]) -> list[Column]:
     cols = [F.col(b).asc_nulls_last() for b in by]
     cols += [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
@@ -79,7 +47,7 @@ def global_positions(df: DataFrame, by: Sequence[str], order: Sequence[str | Col
     keys = _sort_cols(by, order)
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     mid = F.monotonically_increasing_id()
-    with_id = ranged.withColumn("_mid", mid).withColumn(PART, F.shiftright(F.col("_mid"), _POS_BITS))
+    with_id = materialize(ranged.withColumn("_mid", mid).withColumn(PART, F.shiftright(F.col("_mid"), _POS_BITS)))
     counts = with_id.groupBy(PART).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a window over it without keys stays small.
     before = counts.withColumn("_before", F.coalesce(F.sum("_n").over(
@@ -90,16 +58,12 @@ def global_positions(df: DataFrame, by: Sequence[str], order: Sequence[str | Col
 
 
 def with_neighbour(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
-                   cols: Sequence[str], prefix: str = "next_", offset: int = 1,
-                   method: str = "auto") -> DataFrame:
+                   cols: Sequence[str], prefix: str = "next_", offset: int = 1) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value on the row ``offset`` places
     later (negative: earlier) of the same entity ``by``, in ``order`` (which must be total).
 
-    Also adds ``prefix + 'exists'``, true when such a row exists. ``method`` is
-    'range' (skew-safe), 'window' (one task per entity) or 'auto'.
+    Also adds ``prefix + 'exists'``, true when such a row exists.
     """
-    if _small(df, method):
-        return _window_neighbour(df, by, order, cols, prefix, offset)
     indexed = global_positions(df, by, order)
     other = indexed.select((F.col(G) - F.lit(offset)).alias(G),
                            *[F.col(b).alias(f"_nb_{b}") for b in by],
@@ -118,7 +82,7 @@ def with_neighbour(df: DataFrame, by: Sequence[str], order: Sequence[str | Colum
 
 def episodes(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], continues: Column,
              row_id: str, episode: str = "EpisodeID", index: str = "EpisodeIndex",
-             size: str = "EpisodeSize", method: str = "auto") -> DataFrame:
+             size: str = "EpisodeSize") -> DataFrame:
     """Group each entity's ordered rows into episodes.
 
     ``continues`` is a boolean column, true when the row continues the episode of
@@ -126,8 +90,6 @@ def episodes(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], co
     episode id is ``row_id`` of its first row; index is the 1-based position in
     the episode, size the number of rows in it.
     """
-    if _small(df, method):
-        return _window_episodes(df, by, order, continues, row_id, episode, index, size)
     flagged = df.withColumn("_start", ~F.coalesce(continues, F.lit(False)))
     indexed = global_positions(flagged, by, order)
     start_g = F.when(F.col("_start"), F.col(G))

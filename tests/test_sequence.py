@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clinspark.operators.sequence import episodes, global_positions, with_neighbour
@@ -66,22 +67,37 @@ def test_positions_dense_and_ordered(spark):
     assert [x._g for x in ordered] == list(range(len(got)))
 
 
-@pytest.mark.parametrize("method", ["range", "window", "auto"])
 @pytest.mark.parametrize("gaps", [(0, 1, 2, 5, 40), (1, 2)])
-def test_neighbours_and_episodes_match_brute_force(spark, method, gaps):
+def test_neighbours_and_episodes_match_brute_force(spark, gaps):
     # With gaps of 1 or 2 only, each entity is one long episode crossing every partition.
     rows = _rows(gaps=gaps)
     want_next, want_ep = _brute(rows)
     _split(spark)
     try:
         df = spark.createDataFrame(rows, "e long, t long, r long")
-        nb = {x.r: x.next_r for x in with_neighbour(df, ["e"], ["t", "r"], ["r"], method=method).collect()}
-        prev = with_neighbour(df, ["e"], ["t", "r"], ["t"], prefix="prev_", offset=-1, method=method)
+        nb = {x.r: x.next_r for x in with_neighbour(df, ["e"], ["t", "r"], ["r"]).collect()}
+        prev = with_neighbour(df, ["e"], ["t", "r"], ["t"], prefix="prev_", offset=-1)
         gap = F.col("t") - F.col("prev_t")
         cont = F.col("prev_exists") & (gap > 0) & (gap <= 3)
         ep = {x.r: (x.EpisodeID, x.EpisodeIndex, x.EpisodeSize)
-              for x in episodes(prev, ["e"], ["t", "r"], cont, row_id="r", method=method).collect()}
+              for x in episodes(prev, ["e"], ["t", "r"], cont, row_id="r").collect()}
     finally:
         _unsplit(spark)
     assert nb == want_next
     assert ep == want_ep
+
+
+def test_large_sequences_match_a_plain_window(spark):
+    # Made-up sequence of 1,500,000 rows under default settings; entity 0 holds a third of them.
+    n = 1_500_000
+    entity = F.when(F.col("id") % 3 == 0, 0).otherwise(F.xxhash64("id") % 200_000)
+    df = spark.range(n).select(entity.alias("e"), (F.xxhash64("id", F.lit(1)) % 5000).alias("t"), F.col("id").alias("r"))
+    w = Window.partitionBy("e").orderBy("t", "r")
+    want = df.select("r", F.lead("r").over(w).alias("want"))
+    got = with_neighbour(df, ["e"], ["t", "r"], ["r"])
+    assert got.join(want, "r").where(~F.col("next_r").eqNullSafe(F.col("want"))).count() == 0
+    previous = with_neighbour(df, ["e"], ["t", "r"], ["t"], prefix="prev_", offset=-1)
+    found = episodes(previous, ["e"], ["t", "r"], F.col("prev_exists") & (F.col("t") - F.col("prev_t") <= 30), row_id="r")
+    rows = found.agg(F.count("*"), F.count_distinct("r"), F.count_if(F.col("EpisodeIndex") == 1), F.count_distinct("EpisodeID")).first()
+    assert rows[0] == rows[1] == n
+    assert rows[2] == rows[3]
