@@ -25,9 +25,10 @@ from clinspark.llm import words as W
 from clinspark.llm.components import components
 from clinspark.llm.scratch import saved
 
-# At a similarity of 0.8, all bands of a pair differ in fewer than one of 100,000 cases.
-BANDS, ROWS = 40, 6
-SKETCH_LONGS = 8
+# At a similarity of 0.8, all bands of a pair differ in about one of 100,000 cases; at 0.4, one band agrees in one of 50.
+BANDS, ROWS = 80, 9
+# The sketch folds fewer samples, as it would fill up with all of them.
+SKETCH_LONGS, SKETCH_SAMPLES = 8, 240
 _SAMPLES = BANDS * ROWS
 _FACTORS = np.random.default_rng(6).integers(0, 2**63, _SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -75,6 +76,8 @@ def _signatures(n: int):
                         band = bands[:, i // ROWS]
                         band *= np.uint64(0xD6E8FEB86659FD93)
                         band += low + np.uint64(i)
+                        if i >= SKETCH_SAMPLES:
+                            continue
                         bit = W.mix(low + np.uint64(i)) % np.uint64(64 * SKETCH_LONGS)
                         sketch[each, (bit >> np.uint64(6)).astype(int)] ^= np.uint64(1) << (bit & np.uint64(63))
                     bands = W.mix(bands)
@@ -102,8 +105,8 @@ def _sets(n: int):
 def _most_bits(similarity: float) -> int:
     """Bits in which two sketches may differ for a pair that still has the similarity, four deviations allowed twice."""
     bits = 64 * SKETCH_LONGS
-    equal = _SAMPLES * similarity - 4 * math.sqrt(_SAMPLES * similarity * (1 - similarity))
-    odd = bits / 2 * (1 - (1 - 2 / bits) ** (2 * (_SAMPLES - equal)))
+    equal = SKETCH_SAMPLES * similarity - 4 * math.sqrt(SKETCH_SAMPLES * similarity * (1 - similarity))
+    odd = bits / 2 * (1 - (1 - 2 / bits) ** (2 * (SKETCH_SAMPLES - equal)))
     return math.ceil(odd + 4 * math.sqrt(odd))
 
 
