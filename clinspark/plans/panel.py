@@ -153,7 +153,7 @@ def panel_feature_missingness(panel: DataFrame, spec: S.FeatureSpec = S.DEFAULT_
     counts = panel.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in cols])
     long = counts.unpivot(["_rows"], cols, "feature", "filled")
     return long.select("feature", F.col("_rows").alias("rows"), F.col("filled").cast("long"),
-                       (F.col("filled") / F.col("_rows")).alias("filled_fraction"))
+                       F.try_divide("filled", "_rows").alias("filled_fraction"))
 
 
 def panel_feature_missingness_job(spark: SparkSession, root: str) -> DataFrame:

@@ -131,7 +131,7 @@ def readmission_horizon_sweep(icustays: DataFrame, admissions: DataFrame, patien
         F.regexp_extract("h", r"(\d+)", 1).cast("int").alias("horizon_days"),
         F.col("stays").cast("long").alias("stays"),
         F.coalesce(F.col("readmitted"), F.lit(0)).cast("long").alias("readmitted"),
-        (F.coalesce(F.col("readmitted"), F.lit(0)) / F.col("stays")).alias("rate"),
+        F.try_divide(F.coalesce(F.col("readmitted"), F.lit(0)), F.col("stays")).alias("rate"),
     )
 
 

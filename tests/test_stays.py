@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from clinspark.sources.tables import RawTables
 from clinspark.plans import stays
 
 def _ts(s):
@@ -51,3 +52,10 @@ def test_labels_never_null(spark, sf001):
     nulls = df.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in
                         ["InUnitOutcome", "InHospitalOutcome", "Readmission", "Outcome", "Sex"]]).first()
     assert all(v == 0 for v in nulls)
+
+
+def test_horizon_sweep_of_an_empty_table_has_a_row_per_horizon(spark, sf0001):
+    t = RawTables(spark, sf0001)
+    got = stays.readmission_horizon_sweep(t.icustays.limit(0), t.admissions, t.patients).collect()
+    assert len(got) == 5
+    assert all((r.stays, r.readmitted, r.rate) == (0, 0, None) for r in got)
