@@ -5,9 +5,9 @@
    bitmap that holds the parity of how many samples fell on each bit. The XOR of two sketches
    estimates how many samples differ, most precisely where the sets are alike.
 3. In each bucket the smallest id is compared with the rest, so a group of n near copies gives
-   n - 1 pairs. Where a bucket still holds parts without a link, its most typical member does the
-   same. At last members outside a bucket's largest part are compared with all other parts, but for pairs that can't
-   share enough shingles. Links inside one part can't change the components, so none that matters is lost.
+   n - 1 pairs. Where parts of a bucket stay without a link, sets are told apart by how they differ from
+   what most of them share. Those close to this core are linked at once; others are compared only if they share
+   rare differences. Links inside one part can't change the components, so none that matters is lost.
 4. Pairs that pass the sketch are confirmed on their whole shingle sets.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinspark.llm import words as W
@@ -122,15 +122,57 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent:
     return both.where(100 * shared >= percent * (F.size("set_u") + F.size("set_v") - shared)).select("u", "v")
 
 
-def _reach(nodes: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, size, reach): how many of a set's shingles any other of these sets has.
+def _differences(pool: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(hub, node, weight, apart): how the sets of a group differ from a common core.
 
-    No two sets can share more than the smaller reach, which rules out most pairs of far members of a group.
+    The core holds the shingles that over half of the group has; ``apart`` lists those that only the set or only the
+    core has. Two sets are similar enough if and only if they share (weight + weight) / (200 + 2 * percent) of these.
     """
-    alone = sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
-    sizes = sketches.join(nodes, "node", "left_semi").join(alone, "node", "left")
-    return saved(sizes.select("node", F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("reach")), "reach")
+    each = pool.join(sets, "node").select("hub", "node", "shingles")
+    held = each.select("hub", F.explode("shingles").alias("shingle")).groupBy("hub", "shingle").agg(F.count("*").alias("n"))
+    half = held.join(pool.groupBy("hub").agg(F.count("*").alias("nodes")), "hub").where("2 * n > nodes")
+    # At most twice the shingles of a set, as each is in over half of them.
+    core = saved(half.groupBy("hub").agg(F.collect_list("shingle").alias("core")), "cores")
+    each = each.join(core, "hub", "left").withColumn("core", F.coalesce("core", F.array().cast("array<bigint>")))
+    each = each.withColumns({"more": F.array_except("shingles", "core"), "less": F.array_except("core", "shingles")})
+    weight = 2 * percent * F.size("shingles") + (100 + percent) * (2 * F.size("less") - F.size("core"))
+    return saved(each.select("hub", "node", weight.cast("long").alias("weight"), F.concat("more", "less").alias("apart")), "differences")
+
+
+def _close_to_core(differences: DataFrame) -> DataFrame:
+    """Links (u, v) of sets so close to their group's core that they must be similar to the closest one."""
+    closest = differences.groupBy("hub").agg(F.min(F.struct("weight", "node")).alias("c"))
+    near = differences.join(closest, "hub").where((F.col("weight") + F.col("c.weight") <= 0) & (F.col("node") != F.col("c.node")))
+    return near.select(F.col("node").alias("u"), F.col("c.node").alias("v"))
+
+
+def _sharing_differences(differences: DataFrame, part: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) of unlinked parts that may share enough differences from their group's core.
+
+    A pair that must share k differences also shares one that isn't among the k - 1 most frequent of either set, so
+    only rarer ones are looked up. Most are a set's own, and no pair comes of them.
+    """
+    scale = 2 * (100 + percent)
+    rows = differences.join(part, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+    rows = saved(rows, "parted-differences")
+    low = rows.groupBy("hub", "part").agg(F.min("weight").alias("weight"))
+    first = low.groupBy("hub").agg(F.min(F.struct("weight", "part")).alias("first"))
+    second = low.join(first, "hub").where(F.col("part") != F.col("first.part")).groupBy("hub").agg(
+        F.first("first").alias("first"), F.min("weight").alias("second"))
+    other = F.when(F.col("part") == F.col("first.part"), F.col("second")).otherwise(F.col("first.weight"))
+    least = F.greatest(F.ceil((F.col("weight") + other) / scale), F.lit(1))
+    rows = rows.join(second, "hub").withColumn("least", least).where(F.col("least") <= F.size("apart"))
+    rows = rows.select("hub", "node", "part", "weight", "least", F.xxhash64("apart").alias("set"), F.explode("apart").alias("shingle"))
+    shared = rows.groupBy("hub", "shingle").agg(F.count("*").alias("n"), F.min("part").alias("a"), F.max("part").alias("b")).where("a <> b")
+    order = Window.partitionBy("hub", "node", "set").orderBy(F.desc("n"), "shingle")
+    rare = rows.join(shared.select("hub", "shingle", "n"), ["hub", "shingle"]).withColumn("at", F.dense_rank().over(order)).where("at >= least")
+    rare = saved(rare.select("hub", "shingle", "node", "part", "weight", "at"), "rare-differences")
+    a, b = rare.alias("a"), rare.alias("b")
+    # Of all that a pair shares, the last in order has the others before it in both sets.
+    enough = scale * F.least("a.at", "b.at") >= F.col("a.weight") + F.col("b.weight")
+    pairs = a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle"))
+                   & (F.col("a.node") > F.col("b.node")) & (F.col("a.part") != F.col("b.part")) & enough)
+    return pairs.select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -157,29 +199,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     sets = saved(texts.mapInArrow(_sets(shingle), f"node {kind}, shingles array<long>"), "shingle-sets")
 
     links = saved(_confirmed(members.where("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v")), sketches, sets, percent), "links")
-    reach = None
-    for last in (False, True):
-        part = components(links)
-        parts = members.join(part, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
-        mixed = parts.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a <> b").select("bucket")
-        parts = saved(parts.join(mixed, "bucket"), "parts")
-        if parts.isEmpty():
-            break
-        reach = reach or _reach(parts.select("node").distinct(), sketches, sets)
-        parts = parts.join(reach, "node")
-        if last:
-            largest = parts.groupBy("bucket", "part").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max_by("part", "n").alias("part"))
-            one = parts.join(largest, ["bucket", "part"], "left_anti")
-        else:
-            centre = F.max_by(F.struct("node", "part", "size", "reach"), F.struct(F.col("reach") / F.col("size"), "node"))
-            one = parts.groupBy("bucket").agg(centre.alias("c")).select("bucket", "c.*")
-        one = one.select("bucket", *[F.col(c).alias(f"{c}_u") for c in ("node", "part", "size", "reach")])
-        most = F.least("reach", "reach_u")
-        pairs = parts.join(one, (parts["bucket"] == one["bucket"]) & (F.col("part") != F.col("part_u")) & (
-            100 * most >= percent * (F.col("size") + F.col("size_u") - most)))
-        pairs = pairs.select(F.greatest("node", "node_u").alias("u"), F.least("node", "node_u").alias("v"))
+    part = components(links)
+    parts = members.join(part, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    mixed = parts.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a <> b").select("bucket")
+    pool = saved(members.join(mixed, "bucket", "left_semi").select("hub", "node").distinct(), "unlinked")
+    if not pool.isEmpty():
+        differences = _differences(pool, sets, percent)
+        links = saved(links.union(_close_to_core(differences)), "links")
+        pairs = _sharing_differences(differences, components(links), percent)
         links = saved(links.union(_confirmed(pairs, sketches, sets, percent)), "links")
-    else:
         part = components(links)
 
     groups = classes.join(part, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
