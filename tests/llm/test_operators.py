@@ -69,9 +69,10 @@ def test_repeated_passages(docs, none, rows):
     assert remove_repeated_passages(none).count() == 0
 
 
-def test_near_duplicates(docs, none, rows):
+def _near_groups(rows):
+    """(set size, smallest linked id, kept) of each (id, text), by comparing all pairs."""
     sets = {}
-    for i, t, _ in rows:
+    for i, t in rows:
         w = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets[i] = {tuple(w[k:k + 2]) for k in range(len(w) - 1)} or ({tuple(w)} if w else set())
     group = {i: i for i in sets}
@@ -80,11 +81,32 @@ def test_near_duplicates(docs, none, rows):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {k: new if v == old else v for k, v in group.items()}
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+def test_near_duplicates(docs, none, rows):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, shingle=2).collect()}
-    assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+    assert got == _near_groups([r[:2] for r in rows])
     assert near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_around_the_limit(spark):
+    """Copies of one text with 1 to 14 changed words: some are linked only with others that share their changes."""
+    rng = np.random.default_rng(3)
+    texts = [[f"w{i}" for i in range(120)]]
+    for i in range(1, 150):
+        text = list(texts[0] if i % 3 else texts[rng.integers(len(texts))])
+        for at in rng.choice(120, rng.integers(1, 15), replace=False):
+            text[at] = f"x{i}.{at}"
+        texts.append(text)
+    order = rng.permutation(len(texts))
+    rows = [(int(i), " ".join(t)) for i, t in zip(order, texts)]
+    expected = _near_groups(rows)
+    assert 5 < sum(kept for _, _, kept in expected.values()) < 145
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=2)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got.collect()} == expected
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (5, 4), (None, 3)]
     got = dict(components(spark.createDataFrame(links, "u long, v long")).collect())
