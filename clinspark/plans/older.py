@@ -7,7 +7,8 @@ categories and notes without an admission are dropped, in that order. The
 notes of one admission day form one document (see
 ``clinspark.operators.documents``); the first-day job keeps only the
 admission's earliest day and picks that day before assembling, so no other
-day's document is built.
+day's document is built. All of this is decided on the notes' keys and flags;
+text is fetched by stored order for the notes that are left.
 """
 
 from __future__ import annotations
@@ -28,7 +29,16 @@ DAY = ["subject_id", "hadm_id", "chartdate"]
 
 def dedup_notes(noteevents: DataFrame) -> DataFrame:
     """One note per (subject, admission, chart date, chart time), nulls equal: the first stored."""
-    return keep_first(noteevents, NOTE_KEY, F.col(SEQ))
+    return noteevents.join(first_stored(noteevents).select(SEQ), SEQ, "left_semi").select(*noteevents.columns)
+
+
+def first_stored(noteevents: DataFrame) -> DataFrame:
+    """Keys, error flag, category and stored order of the notes that ``dedup_notes`` keeps."""
+    return keep_first(noteevents.select(*NOTE_KEY, "iserror", "category", SEQ), NOTE_KEY, F.col(SEQ))
+
+
+def _with_text(notes: DataFrame, noteevents: DataFrame) -> DataFrame:
+    return notes.join(noteevents.select(SEQ, "text"), SEQ)
 
 
 def qualifying_notes(deduped: DataFrame, categories=S.NOTE_CATEGORIES) -> DataFrame:
@@ -51,14 +61,14 @@ def day_documents(notes: DataFrame, categories=S.NOTE_CATEGORIES) -> DataFrame:
 
 def first_day_notes(noteevents: DataFrame) -> DataFrame:
     """One cleaned document per admission from its earliest day of qualifying notes."""
-    qual = qualifying_notes(dedup_notes(noteevents))
+    qual = qualifying_notes(first_stored(noteevents))
     first = qual.groupBy("subject_id", "hadm_id").agg(F.min("chartdate").alias("chartdate"))
-    return day_documents(qual.join(first, DAY, "left_semi"))
+    return day_documents(_with_text(qual.join(first, DAY, "left_semi"), noteevents))
 
 
 def daily_note_documents(noteevents: DataFrame) -> DataFrame:
     """One cleaned document per admission day with qualifying notes."""
-    return day_documents(qualifying_notes(dedup_notes(noteevents)))
+    return day_documents(_with_text(qualifying_notes(first_stored(noteevents)), noteevents))
 
 
 def _notes(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +90,7 @@ def iii_note_dedup_job(spark: SparkSession, root: str) -> DataFrame:
 def note_filter_funnel(noteevents: DataFrame) -> DataFrame:
     """Rows left after each stage of the first-day note filters."""
     loaded = noteevents.agg(F.count(F.lit(1)).alias("loaded"))
-    d = dedup_notes(noteevents)
+    d = first_stored(noteevents)
     no_err = F.col("iserror").isNull()
     cat = no_err & F.col("category").isin(list(S.NOTE_CATEGORIES))
     adm = cat & F.col("hadm_id").isNotNull()
@@ -143,7 +153,7 @@ def admission_note_coverage(admissions_iii: DataFrame, noteevents: DataFrame) ->
     adm = admissions_iii.select("subject_id", "hadm_id").distinct()
     keys = ["subject_id", "hadm_id"]
     loaded = noteevents.groupBy(*keys).agg(F.count(F.lit(1)).alias("notes_loaded"))
-    d = dedup_notes(noteevents)
+    d = first_stored(noteevents)
     no_err = F.col("iserror").isNull()
     qual = no_err & F.col("category").isin(list(S.NOTE_CATEGORIES))
     staged = d.groupBy(*keys).agg(
