@@ -3,8 +3,8 @@
 The merge joins every daily panel row of an admission with every discharge
 note of that admission. Within a record (patient and admission) rows are
 ordered by panel date, note time (nulls last) and note stored order; only the
-first row carries the note text, the others hold ''. The text therefore moves
-once: it is joined only to the one row that keeps it.
+first row carries the note text, the others hold ''. That row is known before
+the notes are joined, so the text moves once and only kept texts are cleaned.
 
 The cohort is the set of admissions that appear in the merge, that is, in both
 the panel and the notes. The code tables (diagnoses, procedures,
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark import spec as S
-from clinspark.functions.text import record_id
+from clinspark.functions.text import clean_text, record_id
 from clinspark.operators.cohort import restrict_to_cohort
 from clinspark.operators.stage import materialize
 from clinspark.plans import notes as N
@@ -34,30 +34,30 @@ def _note_key():
                     F.col(SEQ).alias("seq"))
 
 
-def ehr_note_merge(panel: DataFrame, notes: DataFrame, feature_columns: list[str] | None = None) -> DataFrame:
-    """Join the daily panel with each admission's cleaned notes, text on the record's first row.
+def ehr_note_merge(panel: DataFrame, notes: DataFrame, feature_columns: list[str] | None = None,
+                   clean: bool = False) -> DataFrame:
+    """Join the daily panel with each admission's notes, text on the record's first row.
 
-    ``notes`` must carry the stored order ``_seq``. ``feature_columns`` are the
-    panel's feature columns in output order (default: every non-key panel column
-    after the labels and demographics).
+    ``notes`` must carry the stored order ``_seq``; with ``clean`` their text is
+    raw and is cleaned here. ``feature_columns`` are the panel's feature columns
+    in output order (default: every non-key panel column after the labels and
+    demographics).
     """
     base = KEYS + ["RecordTime"] + P.PANEL_LABELS
     feats = feature_columns or [c for c in panel.columns if c not in base]
     light = notes.select(*KEYS, F.col("RecordTime").alias("NoteRecordTime"), SEQ)
-    merged = panel.join(light, KEYS)
-
-    first_date = panel.groupBy(*KEYS).agg(F.min("RecordTime").alias("RecordTime"))
-    first_note = light.groupBy(*KEYS).agg(F.min(_note_key()).alias("k")).select(*KEYS, F.col("k.seq").alias(SEQ))
-    texts = (notes.select(SEQ, "Text").join(first_note, SEQ)
-             .join(first_date, KEYS)
-             .select(*KEYS, "RecordTime", SEQ, F.col("Text").alias("_text")))
-    with_text = merged.join(texts, [*KEYS, "RecordTime", SEQ], "left")
-    return with_text.select(
+    first_date = panel.groupBy(*KEYS).agg(F.min("RecordTime").alias("_first_date"))
+    first_note = light.groupBy(*KEYS).agg(F.min(_note_key()).alias("k")).select(*KEYS, F.col("k.seq").alias("_first_note"))
+    days = panel.join(first_date, KEYS).join(first_note, KEYS)
+    merged = days.join(notes.select(*KEYS, F.col("RecordTime").alias("NoteRecordTime"), SEQ, "Text"), KEYS)
+    first = (F.col("RecordTime") == F.col("_first_date")) & (F.col(SEQ) == F.col("_first_note"))
+    text = clean_text(F.col("Text")) if clean else F.coalesce(F.col("Text"), F.lit(""))
+    return merged.select(
         record_id(F.col("PatientID"), F.col("AdmissionID")).alias("RecordID"),
         "PatientID", "RecordTime", "AdmissionID", *P.PANEL_LABELS,
         *[F.col(f"`{c}`") for c in feats],
         "NoteRecordTime",
-        F.coalesce(F.col("_text"), F.lit("")).alias("Text"),
+        F.when(first, text).otherwise("").alias("Text"),
     )
 
 
@@ -70,7 +70,7 @@ def _panel_and_notes(spark: SparkSession, root: str):
 
 def ehr_note_merge_job(spark: SparkSession, root: str) -> DataFrame:
     panel, notes = _panel_and_notes(spark, root)
-    return ehr_note_merge(materialize(panel), notes, S.DEFAULT_SPEC.columns())
+    return ehr_note_merge(materialize(panel), notes, S.DEFAULT_SPEC.columns(), clean=True)
 
 
 def ehr_note_merge_one_hot_job(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,7 @@ def ehr_note_merge_one_hot_job(spark: SparkSession, root: str) -> DataFrame:
     wide = wide_chart_events_labels(t.read("chartevents", ordered=True), t.item_dictionary)
     one_hot = materialize(P.one_hot_panel(P.daily_panel(labels, wide, label_mode=True)))
     feats = [c for c in one_hot.columns if c not in KEYS + ["RecordTime"] + P.PANEL_LABELS]
-    return ehr_note_merge(one_hot, N.ordered_notes(spark, root), feats)
+    return ehr_note_merge(one_hot, N.ordered_notes(spark, root), feats, clean=True)
 
 
 def cohort_keys(panel: DataFrame, notes: DataFrame) -> DataFrame:

@@ -36,8 +36,10 @@ def discharge_notes_clean_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ordered_notes(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned notes carrying their stored order ``_seq``."""
-    return discharge_notes_clean(RawTables(spark, root).read("discharge", ordered=True), keep=(SEQ,))
+    """Notes with their raw text and their stored order ``_seq``."""
+    notes = RawTables(spark, root).read("discharge", ordered=True)
+    return notes.select(F.col("subject_id").alias("PatientID"), F.col("charttime").alias("RecordTime"),
+                        F.col("hadm_id").alias("AdmissionID"), F.col("text").alias("Text"), SEQ)
 
 
 def notes_per_admission(notes: DataFrame) -> DataFrame:

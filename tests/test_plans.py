@@ -90,3 +90,32 @@ def test_cutoff_filter_reaches_the_scan(spark, sf0001):
     early = RawTables(spark, sf0001).read("chartevents", ordered=True).where(G.col("storetime") < G.lit(DEFAULT_CUTOFF))
     plan = _plan(early)
     assert "PushedFilters: [IsNotNull(storetime), LessThan(storetime," in plan
+
+
+def _scans(df, table):
+    return [line for line in _plan(df).split("\n") if "FileScan parquet" in line and table in line]
+
+
+def test_note_reports_do_not_read_text(spark, sf0001):
+    for job in (older.iii_note_filter_funnel_job, older.admission_note_coverage_job):
+        scans = _scans(job(spark, sf0001), "noteevents")
+        assert scans and all("text:string" not in s for s in scans)
+    assert sum("text:string" in s for s in _scans(older.iii_first_day_notes_job(spark, sf0001), "noteevents")) == 1
+
+
+def test_merge_moves_text_once(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = merge.ehr_note_merge_job(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+        prepared = _plan(merge.ehr_note_merge_job(spark, sf0001)).split("\n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum("text:string" in line for line in plan.split("\n") if "FileScan" in line) == 1
+    at = next(i for i, line in enumerate(prepared) if "FileScan" in line and "text:string" in line)
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in prepared]
+    above, level = 0, depth[at]
+    for i in range(at - 1, -1, -1):
+        if depth[i] < level:
+            level = depth[i]
+            above += "Exchange" in prepared[i]
+    assert above == 1
