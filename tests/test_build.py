@@ -59,6 +59,8 @@ def test_build_iv_one_hot(spark, sf0001):
     assert n_ind == 47
     assert len(p.columns) == 8 + 12 + 47
     assert len(m.columns) == 9 + 12 + 47 + 2
+    assert p.columns[8:20] == [S.column_name(f) for f in S.DEFAULT_SPEC.numeric]
+    assert m.columns[9:68] == p.columns[8:]
     assert rep["panel"]["rows"] == panel.daily_panel_job(spark, sf0001).count()
     # Exactly one indicator per categorical feature can be set on a row.
     for f in S.CATEGORICAL:

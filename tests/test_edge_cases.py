@@ -185,6 +185,13 @@ def test_one_hot_exact_match(spark):
     assert out[0][f"{eye}->To Speech"] == 1
 
 
+def test_indicators_follow_other_columns(spark):
+    df = spark.createDataFrame([(1, "b", "x", 2.0), (2, None, "y", None)], "id long, first string, second string, n double")
+    out = one_hot(df, {"second": ["x"], "first": ["a", "b"]})
+    assert out.columns == ["id", "n", "first->a", "first->b", "second->x"]
+    assert [tuple(r) for r in out.orderBy("id").collect()] == [(1, 2.0, 0, 1, 1), (2, None, 0, 0, 0)]
+
+
 def test_first_day_document(spark):
     # Made-up bedside notes of one admission over two days.
     rows = [
