@@ -35,8 +35,6 @@ _ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|co
                           r"|notice|popup|promo|related|replies|share|sidebar|signup|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
 # Tags nested deeper than this count as text of the last one that isn't.
 _DEEPEST = 150
-# A child that holds this share of its parent's text is where the main text lies.
-_MAIN_SHARE = 0.6
 SPACE = re.compile(r"\s+")
 
 
@@ -148,12 +146,15 @@ def _unpacked(x: list) -> Node:
 
 
 def main_path(node: Node) -> list[str]:
-    """Labels from the root to the part that holds most of the text outside menus and the like."""
+    """Labels from the root to the article, or to the smallest part with all text outside menus and the like.
+
+    A part is entered only if nothing beside it holds such text, so none is lost on the way.
+    """
     path = []
-    while node.size:
+    while node.size and node.tag not in ("article", "main"):
         inner = [p for p in node.parts if isinstance(p, Node) and not p.aside and p.tag not in _TEXT and p.tag != "#"]
         best = max(inner, key=lambda p: p.size, default=None)
-        if best is None or best.size < _MAIN_SHARE * node.size or best.mark in ("+", "*"):
+        if best is None or best.size < node.size or best.mark in ("+", "*"):
             break
         path.append(best.label)
         node = best
