@@ -31,16 +31,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated lines.
-
-    A document that would lose over half of its text is a copy rather than a text with repeated lines in it. It
-    stays whole, so that the next stage sees what it is like.
-    """
+    """Delete later copies of repeated lines, and documents that have no word left."""
     runs = repeated_line_runs(docs)
-    cut = F.when(F.col("runs").isNotNull(), without_runs(F.coalesce(docs["text"], F.lit("")), "runs")["text"])
-    out = docs.join(runs, _same_row(docs, runs), "left").select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), cut.alias("cut"))
-    text = F.when(2 * F.length("cut") >= F.length("doc.text"), F.col("cut")).otherwise(F.col("doc.text"))
-    out = out.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    text = without_runs(F.coalesce(docs["text"], F.lit("")), runs["runs"])["text"]
+    # One row for a text with a word, else none; a filter on the text would cut it twice.
+    text = F.explode(F.filter(F.array(text), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
+    out = docs.join(runs, _same_row(docs, runs), "left").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
