@@ -1,7 +1,7 @@
 """Find benchmark items in documents, also with other numbers, names or units.
 
 Numbers, names and units become typed placeholders, so an item and a copy with other values have the same
-template. Hashes of template windows are joined with those of the benchmark. Matches on one alignment are then
+template. A capitalised word that begins a sentence may be a name or not, so windows are taken both ways. Hashes of template windows are joined with those of the benchmark. Matches on one alignment are then
 checked: where an item repeats a value the document must repeat its own, and different values must stay different.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,32 +35,48 @@ _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[[10, 13, *b".!?:;\"'([|"]] = True
 
 
-def _template(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word, and the same with placeholders for numbers, names and units."""
+def _whole_numbers(block: W.Block) -> W.Block:
+    """The block with numbers such as 1,200.5 as one word."""
+    data, start, end = block.data, block.start, block.end
+    digit = lambda at: (data[at] >= 48) & (data[at] <= 57)
+    joined = np.zeros(len(start) + 1, bool)
+    if len(start) > 1:
+        mark = data[end[:-1]]
+        joined[1:-1] = ((start[1:] - end[:-1] == 1) & ((mark == 44) | (mark == 46)) & digit(end[:-1] - 1) & digit(start[1:])
+                        & (block.row[1:] == block.row[:-1]))
+    return replace(block, start=start[~joined[:-1]], end=end[~joined[1:]], row=block.row[~joined[:-1]])
+
+
+def _templates(block: W.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word, the same with placeholders for numbers, names and units, and that with names at the start of sentences too."""
     h, data = block.hashes(), block.data
     if not len(h):
-        return h, h
+        return h, h, h
     out = h.copy()
     initial = data[block.start]
     digit = (initial >= 48) & (initial <= 57)
-    # A name begins with a capital, goes on in small letters and doesn't begin a sentence.
+    # A name begins with a capital and goes on in small letters.
     upper = lambda at: (data[at] >= 65) & (data[at] <= 90)
     second = np.minimum(block.start + 1, len(data) - 1)
     opens = np.ones(len(h), bool)
     gap = block.start[1:] - block.end[:-1]
     opens[1:] = (block.row[1:] != block.row[:-1]) | _ENDS_SENTENCE[data[block.end[:-1]]] | ((gap > 1) & _ENDS_SENTENCE[data[block.start[1:] - 1]])
-    name = upper(block.start) & ~opens & (block.end - block.start > 1) & ~upper(second)
+    name = upper(block.start) & (block.end - block.start > 1) & ~upper(second)
     unit = _UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, h), len(_UNIT_HASHES) - 1)] == h
-    out[unit], out[name], out[digit] = _UNIT, _NAME, _NUMBER
-    return h, out
+    out[unit], out[name & ~opens], out[digit] = _UNIT, _NAME, _NUMBER
+    return h, out, np.where(name & opens, _NAME, out)
 
 
-def _windows(template: np.ndarray, row: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of windows that lie in one text and are at least half words of their own."""
-    n = max(0, len(template) - window + 1)
-    own = np.append(0, np.cumsum(template > 3))
-    at = np.flatnonzero((row[:n] == row[window - 1:]) & (2 * (own[window:] - own[:n]) >= window)) if n else np.zeros(0, int)
-    return at, W.grams(template, window)[at]
+def _windows(plain: np.ndarray, named: np.ndarray, row: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and hashes of windows that lie in one text and are at least half words of their own, and whether names begin sentences in them."""
+    n = max(0, len(plain) - window + 1)
+    if not n:
+        return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, bool)
+    within, keys = row[:n] == row[window - 1:], [W.grams(t, window) for t in (plain, named)]
+    own = [np.append(0, np.cumsum(t > 3)) for t in (plain, named)]
+    enough = [within & (2 * (o[window:] - o[:n]) >= window) for o in own]
+    first, second = np.flatnonzero(enough[0]), np.flatnonzero(enough[1] & (keys[0] != keys[1]))
+    return np.append(first, second), np.append(keys[0][first], keys[1][second]), np.repeat([False, True], [len(first), len(second)])
 
 
 def _consistent(item: np.ndarray, text: np.ndarray, slots: np.ndarray) -> bool:
@@ -72,17 +89,19 @@ def _search(items: list[tuple], window: int, coverage: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, found = [], []
         for block in W.blocks(pa.array([t for _, t in items]), W.ALPHANUMERIC, W.LOWER, size=1 << 40):
-            words, template = _template(block)
+            block = _whole_numbers(block)
+            words, *templates = _templates(block)
             starts = block.bounds()
-            at, keys = _windows(template, block.row, window)
+            at, keys, named = _windows(*templates, block.row, window)
             order = np.argsort(keys, kind="stable")
-            at, keys, item_row = at[order], keys[order], block.row
+            at, keys, named, item_row = at[order], keys[order], named[order], block.row
         for batch in batches:
             for block in W.blocks(batch["text"], W.ALPHANUMERIC, W.LOWER):
                 if not len(keys):
                     continue
-                own_words, own = _template(block)
-                place, own_keys = _windows(own, block.row, window)
+                block = _whole_numbers(block)
+                own_words, *own = _templates(block)
+                place, own_keys, own_named = _windows(*own, block.row, window)
                 first = np.searchsorted(keys, own_keys)
                 hits = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == own_keys)
                 # Matches of a document with an item, by how far they are shifted.
@@ -90,14 +109,17 @@ def _search(items: list[tuple], window: int, coverage: float):
                 for i in hits:
                     k = first[i]
                     while k < len(keys) and keys[k] == own_keys[i]:
-                        lines[int(block.row[place[i]]), int(item_row[at[k]]), int(place[i] - at[k])].append(int(at[k]))
+                        lines[int(block.row[place[i]]), int(item_row[at[k]]), int(place[i] - at[k])].append((int(at[k]), bool(named[k] or own_named[i])))
                         k += 1
                 covered = defaultdict(set)
                 for (row, item, shift), begins in lines.items():
-                    words_at = np.unique(np.concatenate([np.arange(b, b + window) for b in begins]))
-                    slots = np.isin(template[words_at], (_NUMBER, _NAME, _UNIT))
-                    if _consistent(words[words_at], own_words[words_at + shift], slots):
-                        covered[row, item].update(words_at.tolist())
+                    # Where words at the start of sentences don't fit as names, the other windows still count.
+                    for template, part in ((templates[1], begins), (templates[0], [x for x in begins if not x[1]])):
+                        words_at = np.unique([b + j for b, _ in part for j in range(window)]).astype(int)
+                        slots = np.isin(template[words_at], (_NUMBER, _NAME, _UNIT))
+                        if _consistent(words[words_at], own_words[words_at + shift], slots):
+                            covered[row, item].update(words_at.tolist())
+                            break
                 rows = [(row, item, len(c) / float(starts[item + 1] - starts[item])) for (row, item), c in covered.items()]
                 rows = [r for r in rows if r[2] >= coverage]
                 if rows:
