@@ -21,8 +21,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Words with a digit or an @, which may be identifiers.
-_TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+# Words with a digit or an @, which may be identifiers. Neighbouring groups of digits are one identifier.
+_DIGITS = r"\(?[0-9]++(?:[().-]++[0-9]++)*+\)?+"
+_TOKEN = (rf"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D0-9A-Za-z@(]*+{_DIGITS}(?:\x20{_DIGITS}(?=[^\x20\x09-\x0D0-9A-Za-z@]*+(?:[\x20\x09-\x0D]|\z)))++[^\x20\x09-\x0D]*+"
+          r"|[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)")
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 ROUNDS = 3
 LEAST_SCORE, LEAST_VALUES = 0.8, 5
