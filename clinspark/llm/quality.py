@@ -17,12 +17,12 @@ SYMBOLS = r"[#*$%&|<>]"
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """Replace the column ``text`` by counts of words, their characters, symbols, repeated lines and repeated words."""
+    """Replace the column ``text`` by counts of words, their characters, symbols, lines, repeated lines and repeated words."""
     words = F.array_remove(F.split("text", SPACES), "")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     step = docs.select("*", words.alias("words"), lines.alias("lines")).drop("text")
     step = step.withColumns({
-        "n_words": F.size("words").cast("long"), "joined": F.array_join("words", ""),
+        "n_words": F.size("words").cast("long"), "joined": F.array_join("words", ""), "n_lines": F.size("lines").cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")}).drop("lines")
     # A window's hash above, its place below: after sorting, equal windows are neighbours.
     low = F.length(F.bin("n_words"))
@@ -59,7 +59,7 @@ def judge(docs: DataFrame, max_host_rate: float = 0.6, id_col: str = "doc_id", t
 
     A document fails if it has under 50 words or if over half of them lie in repeated three-word windows.
     A host is bad if its drawn-in failure rate is above ``max_host_rate``; its other documents stay
-    only if repeated lines and symbols are rare in them too. Null and empty texts have no words and fail. A
+    only if at most a tenth of their lines are repeated and symbols are as rare. Null and empty texts have no words and fail. A
     null host gets no verdict. Repeated rows count each time; an empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).cast("string").alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -67,7 +67,7 @@ def judge(docs: DataFrame, max_host_rate: float = 0.6, id_col: str = "doc_id", t
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = saved(measures(rows).withColumn("base_failed", failed), "judged")
     bad = saved(host_rates(judged).where(F.col("rate") > max_host_rate).select("host", F.col("rate").alias("host_rate")), "bad-hosts")
-    plain: Column = (10 * F.col("n_symbols") <= F.col("word_chars")) & (F.col("n_dup_lines") == 0)
+    plain: Column = (10 * F.col("n_symbols") <= F.col("word_chars")) & (10 * F.col("n_dup_lines") <= F.col("n_lines"))
     return judged.join(bad, "host", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("host_rate").isNull() | plain)).alias("kept"), "host", "host_rate", "text_key")
