@@ -2,7 +2,7 @@
 
 Templates of notices are indexed by word and position. Of each template the words that are rarest in the corpus
 are looked up in every text; a hit proposes the place where the notice would begin. Proposals are confirmed by a
-mandatory phrase and by the share of the template's words that stand where they should.
+mandatory phrase and by the share of the template's words that stand there in order; others may stand between them.
 """
 
 from __future__ import annotations
@@ -67,6 +67,15 @@ def _find(h: np.ndarray, words: np.ndarray) -> np.ndarray:
     return at
 
 
+def _in_order(words: np.ndarray, text: np.ndarray) -> int:
+    """The most of the words that stand in the text in their order."""
+    best = np.zeros(len(text) + 1, np.int64)
+    for w in words:
+        best[1:] = np.maximum(best[1:], best[:-1] + (text == w))
+        best = np.maximum.accumulate(best)
+    return int(best[-1])
+
+
 def _scan(anchors: dict[int, list[tuple[int, int]]]):
     """``anchors``: hash of a rare word to (template, position) where it stands."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,9 +103,12 @@ def _scan(anchors: dict[int, list[tuple[int, int]]]):
                     label, key, words = templates[t]
                     first = bounds[doc]
                     after = bounds[doc + 1] if doc + 1 < docs else len(h)
-                    a, b = max(i, first), min(i + len(words), after)
-                    share = float((h[a:b] == words[a - i:b - i]).sum()) / len(words)
-                    if share >= LEAST_SCORE and len(_find(h[a:b], key)):
+                    # Words put in or left out shift the rest, by the notice's length at most.
+                    near = h[max(i - len(words), first):min(i + 2 * len(words), after)]
+                    if not len(_find(near, key)):
+                        continue
+                    share = _in_order(words, near) / len(words)
+                    if share >= LEAST_SCORE:
                         more[doc].add(label)
                         score[doc] = max(score[doc], share)
                 join = lambda labels: ",".join(sorted(labels))
@@ -113,7 +125,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Per document: its words, the places of phrases that name a licence, and the labels of all notices found.
 
     Columns: doc_id, n_words, n_base (places), first_word and last_word (of the places, from 0, null without any),
-    base_labels, labels and score, the best share of a notice found in place. Words are ASCII letters in lower case, digits and
+    base_labels, labels and score, the best share of a notice found in order. Words are ASCII letters in lower case, digits and
     all characters outside ASCII. Null and empty texts have no words or labels; repeated rows get a row each; an empty
     table gives no rows.
     """
