@@ -1,10 +1,10 @@
 """Remove runs of lines that occur earlier in a corpus.
 
-A corpus is a sequence of lines, and its suffix array would put equal runs of lines side by side. Prefix doubling
-finds these intervals: lines that occur twice are grouped first; runs of 2, 4, 8 ... lines are then grouped by
-the groups of their two halves, until no run recurs. A group is named after its first occurrence, so any other
-member is a later copy. The intervals' order isn't needed, so nothing is sorted as a whole. Any maximal repeated run
-is the union of two runs whose length is a power of two, so these cover it exactly.
+A corpus is a sequence of lines, and its suffix array would put equal runs of lines side by side. These intervals
+are found by length: lines that occur twice are grouped first; longer runs are then grouped by the group of all
+but their last line and that of the last. A group is named after its first occurrence, so any other member is a
+later copy. The intervals' order isn't needed, so nothing is sorted as a whole. A run of as many lines as the least number of
+words always has enough words, and any longer run is a union of such runs, so none longer is needed.
 """
 
 from __future__ import annotations
@@ -29,18 +29,18 @@ def later_copies(lines: DataFrame, min_words: int) -> DataFrame:
 
     ``lines`` has the columns place (doc_id, text_key, at), line (a hash of two numbers) and words.
     """
-    runs = saved(_grouped(lines, "line").select("place", "name", "words").distinct(), "line-runs")
-    found, n = None, 1
+    single = saved(_grouped(lines, "line").select("place", "name", "words").distinct(), "line-runs")
+    runs, found, n = single, None, 1
     while True:
         hits = runs.where((F.col("name") != F.col("place")) & (F.col("words") >= min_words)).select("place.*", F.lit(n).alias("n"))
         found = hits if found is None else found.union(hits)
-        after = runs.select(F.struct("place.doc_id", "place.text_key", (F.col("place.at") - n).alias("at")).alias("place"),
-                            F.col("name").alias("next"), F.col("words").alias("more"))
-        longer = saved(runs.join(after, "place").select("place", "name", "next", (F.col("words") + F.col("more")).alias("words")), "longer-runs")
-        runs = saved(_grouped(longer.withColumnRenamed("name", "half"), "half", "next").select("place", "name", "words"), "line-runs")
-        n *= 2
-        if runs.isEmpty():
+        if n >= min_words or runs.isEmpty():
             return found
+        after = single.select(F.struct("place.doc_id", "place.text_key", (F.col("place.at") - n).alias("at")).alias("place"),
+                              F.col("name").alias("next"), F.col("words").alias("more"))
+        longer = saved(runs.join(after, "place").select("place", F.col("name").alias("half"), "next", (F.col("words") + F.col("more")).alias("words")), "longer-runs")
+        runs = saved(_grouped(longer, "half", "next").select("place", "name", "words"), "line-runs")
+        n += 1
 
 
 @F.pandas_udf(StructType().add("text", StringType()).add("n_removed", LongType()))
@@ -62,7 +62,7 @@ def without_runs(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
 def repeated_line_runs(docs: DataFrame, min_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, text_key, runs): the later copies of line runs in each document that has any.
 
-    Documents are ordered by id. A run of 1, 2, 4 ... lines counts if it has at least ``min_words`` words in all; its
+    Documents are ordered by id. A run of lines counts if it has at least ``min_words`` words in all; its
     first occurrence stays. Lines without a word don't count and don't part a run. ``text_key`` is a hash of
     the text; repeated rows, equal in id and text, count as one document.
     """
