@@ -1,9 +1,10 @@
 """Raw table scans: declared schemas, reading by column name, stored order.
 
 Each raw table is one Parquet file ``<root>/<name>.parquet`` or a folder
-``<root>/<name>`` of Parquet files. Columns are bound by name and cast to the
-declared types; a missing column or one whose type cannot be read as declared
-fails the scan with a clear error.
+``<root>/<name>`` of Parquet files. Columns are bound by name, whatever its case, and
+cast to the declared types. A missing column that a job needs, or one whose type
+cannot be read as declared, fails the scan with a clear error. Other declared
+columns are null when the table lacks them.
 """
 
 from __future__ import annotations
@@ -47,6 +48,25 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
                    ("cgid", L), ("iserror", I), ("text", STR)],
 }
 
+# Columns that the jobs can't do without.
+REQUIRED: dict[str, set[str]] = {
+    "patients": {"subject_id", "gender", "anchor_age", "dod"},
+    "admissions": {"subject_id", "hadm_id", "admittime", "dischtime", "deathtime"},
+    "icustays": {"subject_id", "hadm_id", "stay_id", "intime", "outtime", "los"},
+    "chartevents": {"subject_id", "hadm_id", "stay_id", "charttime", "itemid", "value", "valuenum"},
+    "item_dictionary": {"itemid", "variable", "item_label"},
+    "discharge": {"subject_id", "hadm_id", "charttime", "text"},
+    "diagnoses_icd": {"subject_id", "hadm_id"},
+    "procedures_icd": {"subject_id", "hadm_id"},
+    "prescriptions": {"subject_id", "hadm_id", "gsn"},
+    "patients_iii": {"row_id", "subject_id", "gender", "dob", "dod"},
+    "admissions_iii": {"row_id", "subject_id", "hadm_id", "admittime", "dischtime", "deathtime"},
+    "noteevents": {"subject_id", "hadm_id", "chartdate", "charttime", "category", "iserror", "text"},
+}
+
+# Code tables, whose rows go to the cohort with every column, declared or not.
+OPEN_TABLES = {"diagnoses_icd", "procedures_icd", "prescriptions"}
+
 # Time columns whose text must parse: a bad value fails the scan instead of
 # becoming null (bedside-note dates and times, chart times).
 STRICT_TIMES = {"noteevents": {"chartdate", "charttime"}, "chartevents": {"charttime"}}
@@ -73,25 +93,45 @@ def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def conform(df: DataFrame, name: str, columns: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
-    """Select the declared columns by name and cast them to their declared types."""
+def conform(df: DataFrame, name: str, columns: list[tuple[str, T.DataType]] | None = None,
+            mapping: dict[str, str] | None = None, extra: bool | None = None) -> DataFrame:
+    """The declared columns by name, cast to their declared types.
+
+    Names match regardless of case and order; ``mapping`` gives the table's own names
+    for declared columns that it calls otherwise. With ``extra`` (the default for code tables)
+    undeclared columns follow as they are.
+    """
     declared = columns if columns is not None else SCHEMAS[name]
-    present = {f.name: f.dataType for f in df.schema.fields}
-    missing = [c for c, _ in declared if c not in present]
+    own = {c: h.lower() for c, h in (mapping or {}).items()}
+    fields = {}
+    for f in df.schema.fields:
+        if f.name.lower() in fields:
+            raise SchemaError(f"table {name!r} has the column {f.name!r} twice, apart from case")
+        fields[f.name.lower()] = f
+    required = {c for c, _ in declared if c in REQUIRED[name] or c in own}
+    missing = sorted(c for c in required if own.get(c, c) not in fields)
     if missing:
-        raise SchemaError(f"table {name!r} lacks required column(s) {missing}")
+        raise SchemaError(f"table {name!r} lacks required column(s) {missing}; it has {df.columns}")
     out = []
     for c, t in declared:
-        have = present[c]
-        if have == t:
-            out.append(F.col(c))
-            continue
-        if not _castable(have, t):
-            raise SchemaError(f"table {name!r} column {c!r} has type {have.simpleString()}, "
+        field = fields.pop(own.get(c, c), None)
+        if field is None:
+            out.append(F.lit(None).cast(t).alias(c))
+        elif field.dataType == t:
+            out.append(_named(field.name).alias(c))
+        elif not _castable(field.dataType, t):
+            raise SchemaError(f"table {name!r} column {c!r} has type {field.dataType.simpleString()}, "
                               f"which cannot be read as {t.simpleString()}")
-        out.append(_parse(F.col(c), have, t, c in STRICT_TIMES.get(name, ())).alias(c))
-    extra = [F.col(c) for c in (SEQ,) if c in present]
-    return df.select(*out, *extra)
+        else:
+            out.append(_parse(_named(field.name), field.dataType, t, c in STRICT_TIMES.get(name, ())).alias(c))
+    if extra is None:
+        extra = name in OPEN_TABLES
+    rest = [_named(f.name) for low, f in fields.items() if extra or low == SEQ]
+    return df.select(*out, *rest)
+
+
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def _parse(col: Column, have: T.DataType, want: T.DataType, strict: bool) -> Column:
@@ -126,13 +166,19 @@ def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False)
 # Raw tables whose text fields may hold line breaks; their CSV files are read whole.
 MULTILINE = {"discharge", "noteevents"}
 
+# What stands for a missing value in a CSV export, besides an empty field.
+MISSING = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+           "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+# Columns in which some of these are real values: a coma-scale eye label is "None".
+NOT_MISSING = {("chartevents", "value"): {"None"}}
+
 
 def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool | None = None,
-                   ordered: bool = False) -> DataFrame:
+                   ordered: bool = False, mapping: dict[str, str] | None = None, extra: bool | None = None) -> DataFrame:
     """Scan a CSV export with a header row, binding columns by header name.
 
-    Every column is read as text and then cast to the declared type, so the
-    column order of the file does not matter and extra columns are ignored.
+    Every column is read as text, missing-value tokens become null, and declared columns are cast to
+    their types; ``mapping`` and ``extra`` are as in ``conform``.
     Quoted fields may hold commas, doubled quotes and (with ``multi_line``,
     on by default for note tables) line breaks; leading and trailing spaces
     inside fields are kept. A multi-line file cannot be split, so it is read by
@@ -145,11 +191,15 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool |
     df = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+    declared = {(mapping or {}).get(c, c).lower(): c for c, _ in SCHEMAS[name]}
+    texts = []
+    for c in df.columns:
+        tokens = {"", *MISSING} - NOT_MISSING.get((name, declared.get(c.lower())), set())
+        texts.append(F.when(~_named(c).isin(*sorted(tokens)), _named(c)).alias(c))
     if ordered:
-        seq = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                       F.monotonically_increasing_id().alias("row"))
-        df = df.withColumn(SEQ, seq)
-    return conform(df, name)
+        texts.append(F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                              F.monotonically_increasing_id().alias("row")).alias(SEQ))
+    return conform(df.select(*texts), name, mapping=mapping, extra=extra)
 
 
 def with_stored_order(df: DataFrame) -> DataFrame:
@@ -180,24 +230,28 @@ class RawTables:
     """Lazy access to the raw tables under one root folder, by column name.
 
     With ``fmt='csv'`` the tables are CSV exports at ``<root>/<name>.csv``, or
-    at the relative paths given in ``paths`` (a file, folder or glob each).
+    at the relative paths given in ``paths`` (a file, folder or glob each). ``mappings`` gives,
+    per table, the headers of columns that the export names otherwise.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", paths: dict | None = None):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", paths: dict | None = None,
+                 mappings: dict[str, dict[str, str]] | None = None):
         if fmt not in ("parquet", "csv"):
             raise ValueError(f"unknown format {fmt!r}")
         self.spark = spark
         self.root = root
         self.fmt = fmt
         self.paths = paths or {}
+        self.mappings = mappings or {}
 
     def read(self, name: str, ordered: bool = False) -> DataFrame:
         if self.fmt == "csv":
             rel = self.paths.get(name, f"{name}.csv")
-            return read_csv_table(self.spark, f"{self.root.rstrip('/')}/{rel}", name, ordered=ordered)
+            return read_csv_table(self.spark, f"{self.root.rstrip('/')}/{rel}", name, ordered=ordered,
+                                  mapping=self.mappings.get(name))
         if name in self.paths:
             df = self.spark.read.parquet(f"{self.root.rstrip('/')}/{self.paths[name]}")
-            return conform(with_stored_order(df) if ordered else df, name)
+            return conform(with_stored_order(df) if ordered else df, name, mapping=self.mappings.get(name))
         return read_table(self.spark, self.root, name, ordered=ordered)
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinspark.plans.imports import column_profile, import_exports
 from clinspark.sources import fs
 from clinspark.sources.tables import SCHEMAS, SEQ, SchemaError, conform, read_csv_table, read_table, with_stored_order
 
@@ -87,3 +88,46 @@ def test_newest_complete_run_wins(spark):
     import os
     os.remove(os.path.join(newer.replace("file:", ""), "_SUCCESS"))
     assert fs.latest_complete_run(spark, table) == older
+
+
+def _csv(spark, lines: list[str]) -> str:
+    """A made-up export as one CSV file."""
+    path = fs.shared_scratch(spark, "t-export")
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
+    return path
+
+
+def test_export_with_other_headers(spark):
+    path = _csv(spark, ["ward,HADM_ID,Patient,icd_code,ICD_VERSION", "W1,10,1,0038,9", "NA,11,2,None,10", "W1,10,1,0038,9"])
+    got = read_csv_table(spark, path, "diagnoses_icd", mapping={"subject_id": "patient"})
+    assert got.columns == ["subject_id", "hadm_id", "seq_num", "icd_code", "icd_version", "ward"]
+    assert sorted(tuple(r) for r in got.where("hadm_id = 10").collect()) == [(1, 10, None, "0038", 9, "W1")] * 2
+    assert tuple(got.where("hadm_id = 11").first()) == (2, 11, None, None, 10, None)
+
+
+def test_none_is_a_label_only_in_chart_values(spark):
+    head = "subject_id,hadm_id,stay_id,charttime,itemid,value,valuenum,valueuom"
+    path = _csv(spark, [head, "1,1,1,2150-01-01 00:00:00,5,None,,None", "1,1,1,2150-01-01 00:00:00,5,nan,,nan"])
+    got = read_csv_table(spark, path, "chartevents").select("value", "valueuom").collect()
+    assert sorted(map(tuple, got), key=str) == [("None", None), (None, None)]
+
+
+def test_export_lacking_a_required_column(spark):
+    path = _csv(spark, ["SUBJECT_ID,GENDER", "1,F"])
+    with pytest.raises(SchemaError, match="anchor_age.*dod.*GENDER"):
+        read_csv_table(spark, path, "patients")
+
+
+def test_import_keeps_order_and_columns(spark):
+    rows = [f"{i % 7},{i},{i * 3},n{i}" for i in range(20_000)]
+    path = _csv(spark, ["subject_id,hadm_id,seq_num,note", *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        tables = import_exports(spark, {"procedures_icd": path}, fs.shared_scratch(spark, "t-import"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    back = with_stored_order(tables["procedures_icd"]).orderBy(SEQ).select("hadm_id", "note").collect()
+    assert [tuple(r) for r in back] == [(i, f"n{i}") for i in range(20_000)]
+    profile = {r.column: tuple(r[2:]) for r in column_profile(tables).collect()}
+    assert profile["subject_id"] == (20_000, 20_000, 7, None) and profile["icd_code"] == (20_000, 0, 0, 0)
+    assert profile["note"] == (20_000, 20_000, 20_000, sum(len(f"n{i}") for i in range(20_000)))
