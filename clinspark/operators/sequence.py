@@ -24,6 +24,7 @@ from separate passes would not fit together.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,3 +111,39 @@ def episodes(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], co
            .withColumn(index, (F.col(G) - F.col("_s") + 1).cast("int")))
     sizes = out.groupBy(episode).agg(F.count(F.lit(1)).cast("int").alias(size))
     return out.join(sizes, episode).drop("_start", G, PART, "_sg", "_sid", "_cg", "_cid", "_s")
+
+
+def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], cols: Sequence[str],
+                  index: str = "Index", prefix: str = "prev_") -> DataFrame:
+    """Number each entity's rows from 1 and add ``prefix + c``, the value of ``c`` on the row before.
+
+    Both come from one stored order. Windows run inside its range partitions only. The row before a partition's
+    first one, and the start of an entity that spans several partitions, come from tables of at
+    most one row per partition. Rows that are equal in the whole order may change places.
+    """
+    indexed = global_positions(df, by, order)
+    row = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate([*by, *cols])])
+    tails = indexed.groupBy(PART).agg(F.max_by(row, G).alias("_tail"), (F.max(G) + 1).alias(G)).drop(PART)
+    spans = indexed.groupBy(*by).agg(F.min(G).alias("_first"), F.min(PART).alias("_low"), F.max(PART).alias("_high"))
+    spans = spans.where("_low < _high").select("_first", *[F.col(b).alias(f"_by_{b}") for b in by])
+    out = indexed.join(F.broadcast(tails), G, "left")
+    out = out.join(F.broadcast(spans), reduce(Column.__and__, [F.col(b).eqNullSafe(F.col(f"_by_{b}")) for b in by]), "left")
+    inside = Window.partitionBy(PART).orderBy(G)
+    before = F.coalesce(F.lag(row).over(inside), F.col("_tail"))
+    out = out.withColumn("_before", before)
+    same = reduce(Column.__and__, [F.col(f"_before.c{i}").eqNullSafe(F.col(b)) for i, b in enumerate(by)], F.col("_before").isNotNull())
+    start = F.max(F.when(~same, F.col(G))).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = out.withColumn("_same", same).withColumn(index, F.col(G) - F.coalesce("_first", start) + 1)
+    out = out.withColumns({prefix + c: F.when(F.col("_same"), F.col(f"_before.c{len(by) + i}")) for i, c in enumerate(cols)})
+    return out.drop(G, PART, "_tail", "_first", "_before", "_same", *[f"_by_{b}" for b in by])
+
+
+def with_running_total(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], amount: str,
+                       out: str = "_before") -> DataFrame:
+    """Add the sum of ``amount`` over all rows before each one in the order (by, order), whatever their entity."""
+    indexed = global_positions(df, by, order)
+    sums = indexed.groupBy(PART).agg(F.sum(amount).alias("_sum"))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(PART, F.coalesce(F.sum("_sum").over(earlier(Window.orderBy(PART))), F.lit(0)).alias("_carried"))
+    inside = F.coalesce(F.sum(amount).over(earlier(Window.partitionBy(PART).orderBy(G))), F.lit(0))
+    return indexed.join(F.broadcast(carried), PART).withColumn(out, F.col("_carried") + inside).drop(G, PART, "_carried")

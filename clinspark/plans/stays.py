@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clinspark import spec as S
 from clinspark.functions.labels import binary_sex, days_between, died_within, readmitted
+from clinspark.operators.quantiles import exact_quantiles
 from clinspark.operators.sequence import episodes, with_neighbour
 from clinspark.sources import fs
 from clinspark.sources.tables import RawTables
@@ -178,6 +179,25 @@ def careunit_outcome_rates_job(spark: SparkSession, root: str) -> DataFrame:
     return careunit_outcome_rates(icu_stay_labels(t.icustays, t.admissions, t.patients), t.icustays)
 
 
+LOS_QUANTILES = {"p25_days": 0.25, "p50_days": 0.5, "p75_days": 0.75, "p90_days": 0.9, "p95_days": 0.95}
+
+
+def stay_los_by_careunit_day(icustays: DataFrame) -> DataFrame:
+    """Distribution of the length of stay per first care unit and weekday of the ICU admission (1 is Monday)."""
+    keys = ["first_careunit", "weekday"]
+    stays = icustays.select("first_careunit", (F.weekday("intime") + 1).alias("weekday"), "los")
+    sums = stays.groupBy(*keys).agg(
+        F.count("*").alias("stays"), F.count("los").alias("with_los"), F.avg("los").alias("mean_days"),
+        F.min("los").alias("min_days"), F.max("los").alias("max_days"))
+    found = exact_quantiles(stays, keys, "los", LOS_QUANTILES).withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return sums.join(found, same, "left").select(*keys, "stays", "with_los", "mean_days", "min_days", *LOS_QUANTILES, "max_days")
+
+
+def stay_los_by_careunit_day_job(spark: SparkSession, root: str) -> DataFrame:
+    return stay_los_by_careunit_day(RawTables(spark, root).icustays)
+
+
 def stay_validation(icustays: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
     """One row per (stay, failed check) for stays the label job drops or cannot label fully."""
     adm = (admissions.select("subject_id", "hadm_id", "admittime", "dischtime").distinct()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clinspark.operators.sequence import episodes, global_positions, with_neighbour
+from clinspark.operators.sequence import episodes, global_positions, with_neighbour, with_previous, with_running_total
 
 
 def _rows(seed=3, gaps=(0, 1, 2, 5, 40)):
@@ -101,3 +101,23 @@ def test_large_sequences_match_a_plain_window(spark):
     rows = found.agg(F.count("*"), F.count_distinct("r"), F.count_if(F.col("EpisodeIndex") == 1), F.count_distinct("EpisodeID")).first()
     assert rows[0] == rows[1] == n
     assert rows[2] == rows[3]
+
+
+def test_previous_and_totals_with_hot_entity(spark):
+    rows = _rows()
+    _split(spark)
+    try:
+        df = spark.createDataFrame(rows, "entity long, t long, id long")
+        got = {r.id: (r.Index, r.prev_id) for r in with_previous(df, ["entity"], ["t", "id"], ["id"]).collect()}
+        total = {r.id: r._before for r in with_running_total(df, ["entity"], ["t", "id"], "t").collect()}
+        parts = global_positions(df, ["entity"], ["t", "id"]).where("entity = 1").groupBy("_part").count().count()
+    finally:
+        _unsplit(spark)
+    want, before, last = {}, {}, None
+    for entity, t, i in sorted(rows):
+        same = last and last[0] == entity
+        want[i] = (want[last[2]][0] + 1 if same else 1, last[2] if same else None)
+        before[i] = before[last[2]] + last[1] if last else 0
+        last = (entity, t, i)
+    assert got == want and total == before
+    assert parts > 5
