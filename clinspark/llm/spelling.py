@@ -26,7 +26,9 @@ GROUPS = ("eiuy", "aon", "tshc")
 # Words in a tile, and letters in it if words are very long.
 TILE, TILE_LETTERS = 2048, 1 << 22
 # Letter counts are kept for so many letters; others share a place, which brings words closer, never apart.
-_DIMENSIONS = 128
+_DIMENSIONS = 64
+# A word is at home in a tile, or visits it from the tile's own block or from another.
+HOME, OWN, GUEST = 0, 1, 2
 
 
 def word_counts(docs: DataFrame, shortest: int, text_col: str = "text") -> DataFrame:
@@ -53,11 +55,18 @@ def _letters(words: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _profile(letters: np.ndarray) -> np.ndarray:
-    """How often each word holds each letter."""
+    """How often each word holds each letter, and the sum of the squares."""
     row, at = np.nonzero(letters)
     flat = np.bincount(row * _DIMENSIONS + letters[row, at] % _DIMENSIONS, minlength=len(letters) * _DIMENSIONS)
-    # Single precision is exact up to 4,096 letters, whose squares stay below 2 ** 24.
-    return flat.reshape(len(letters), _DIMENSIONS).astype(np.float32 if letters.shape[1] <= 4096 else np.float64)
+    # Single precision is exact up to 2,048 letters, whose squares, doubled, stay below 2 ** 24.
+    counts = flat.reshape(len(letters), _DIMENSIONS).astype(np.float32 if letters.shape[1] <= 2048 else np.float64)
+    return np.column_stack([counts, (counts * counts).sum(1)])
+
+
+def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Squared distance of every pair of profiles, from one product."""
+    one = lambda z: np.ones((len(z), 1), z.dtype)
+    return np.hstack([-2 * x[:, :-1], x[:, -1:], one(x)]) @ np.hstack([y[:, :-1], one(y), y[:, -1:]]).T
 
 
 def _one_edit(a: np.ndarray, b: np.ndarray, same_length: np.ndarray) -> np.ndarray:
@@ -72,17 +81,13 @@ def _one_edit(a: np.ndarray, b: np.ndarray, same_length: np.ndarray) -> np.ndarr
 
 def _compare(group: pa.Table) -> pa.Table:
     """Pairs of words one edit apart, between the words of a tile and those that visit it."""
-    home = group.filter(group["home"])
-    guests = group.filter(pc.invert(group["home"]))
+    home, guests = group.filter(pc.equal(group["side"], HOME)), group.filter(pc.not_equal(group["side"], HOME))
     found = []
     if len(home) and len(guests):
-        width = home["length"][0].as_py()
+        width = len(home["word"][0].as_py())
         a, b = _letters(guests["word"], width), _letters(home["word"], width)
-        own = np.asarray(guests["own"])
-        same_length = np.asarray(guests["length"]) == width
-        x, y = _profile(a), _profile(b)
-        distance = (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * (x @ y.T)
-        i, j = np.nonzero(distance <= 2)
+        own, same_length = np.asarray(guests["side"]) == OWN, a[:, -1] != 0
+        i, j = np.divmod(np.flatnonzero(_distances(_profile(a), _profile(b)) <= 2), len(b))
         for part in np.array_split(np.arange(len(i)), len(i) * width // TILE_LETTERS + 1):
             u, v = i[part], j[part]
             near = _one_edit(a[u], b[v], same_length[u])
@@ -99,22 +104,22 @@ def near_words(words: DataFrame) -> DataFrame:
     """(u, v, n_u, n_v): each pair of the distinct words of (word, n) that is one edit apart, once."""
     length = F.length("word")
     counts = [length, *[length - F.length(F.translate("word", g, "")) for g in GROUPS]]
-    words = words.select("word", "n", length.alias("length"), F.array(*counts).alias("block"), F.xxhash64("word").alias("spot"))
-    step = F.explode(F.array(*[F.array(*map(F.lit, s)) for s in _steps()])).alias("step")
+    words = words.select("word", "n", F.array(*counts).alias("block"), F.xxhash64("word").alias("spot"))
+    # The step at 0 stays in the block.
+    steps = F.posexplode(F.array(*[F.array(*map(F.lit, s)) for s in _steps()])).alias("at", "step")
     moved = F.zip_with("block", "step", lambda x, y: x + y)
-    still = F.aggregate("step", F.lit(0), lambda s, x: s + F.abs(x)) == 0
 
     sizes = saved(words.groupBy("block").agg(F.count("*").alias("words")), "blocks")
-    visits = sizes.select("words", "block", step).select("words", moved.alias("block")).groupBy("block").agg(F.sum("words").alias("visits"))
+    visits = sizes.select("words", "block", steps).select("words", moved.alias("block")).groupBy("block").agg(F.sum("words").alias("visits"))
     size = F.element_at("block", 1)
     sizes = saved(sizes.join(visits, "block").select("block", _tiles(F.col("words"), size).alias("tiles"), _tiles(F.col("visits"), size).alias("parts")), "tiles")
 
-    columns = ["block", "tile", "part", "home", "own", "word", "n", "length"]
+    columns = ["block", "tile", "part", "side", "word", "n"]
     home = words.join(sizes, "block").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
-        "*", F.pmod("spot", "tiles").alias("tile"), F.lit(True).alias("home"), F.lit(True).alias("own")).select(columns)
-    guests = words.select("*", step).withColumn("own", still).withColumn("block", moved).join(sizes, "block").withColumn(
+        "*", F.pmod("spot", "tiles").alias("tile"), F.lit(HOME).alias("side")).select(columns)
+    guests = words.select("*", steps).withColumn("block", moved).join(sizes, "block").withColumn(
         "tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))).select(
-        "*", F.pmod("spot", "parts").alias("part"), F.lit(False).alias("home")).select(columns)
+        "block", "tile", F.pmod("spot", "parts").alias("part"), F.when(F.col("at") == 0, OWN).otherwise(GUEST).alias("side"), "word", "n")
     both = home.union(guests).withColumn("block", F.array_join("block", " "))
     return both.groupBy("block", "tile", "part").applyInArrow(_compare, "u string, v string, n_u long, n_v long")
 
