@@ -42,15 +42,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    kept = saved(near_duplicates(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("n")), "kept")
-    out = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    found = saved(near_duplicates(docs).groupBy("doc_id").agg(F.count("*").alias("n"), F.min("kept").alias("kept")), "near-copies")
+    # Far fewer documents go than stay, so their list is what meets the texts.
+    dropped = saved(found.where("not kept").select("doc_id"), "dropped")
+    out = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
     # Ids are unique as a rule; only a table that repeats rows needs the further step.
-    return out if kept.where("n > 1").isEmpty() else out.dropDuplicates(["doc_id", "text"])
+    return out if found.where("kept and n > 1").isEmpty() else out.dropDuplicates(["doc_id", "text"])
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
     leaks = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id", "text_key").distinct()
+    # Once written, the list's size is known, and a short one is sent to the texts instead of sorting them.
+    leaks = saved(leaks, "leaks")
     return docs.join(leaks, _same_row(docs, leaks), "left_anti")
 
 
