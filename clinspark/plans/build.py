@@ -6,9 +6,10 @@ notes) and icd (cohort code tables), whatever order the parts are given in.
 Each output is a table folder whose path names its mode and window. Every
 build writes a new run folder inside it (``run-<start time>-<id>``), and
 Spark's committer writes the ``_SUCCESS`` marker only after the whole run
-folder is written. The newest complete run is the table's current content: it
-is reused unless ``overwrite`` is set, and a stopped run (no marker) is
-ignored and built again in a fresh folder. Nothing is deleted; older runs stay
+folder is written. The newest complete run is the table's current content. It
+is reused if it was made from the same inputs and settings, which are noted beside it, and
+unless ``overwrite`` is set. A rebuilt table is a new input to all that are made from it. A
+stopped run (no marker) is ignored and built again in a fresh folder. Nothing is deleted; older runs stay
 until their owner removes them. The merge is skipped with a warning
 when the panel or the notes are missing, and the icd part fails when the
 merged table is missing.
@@ -19,6 +20,7 @@ demographics and labelled note table, replacing earlier outputs.
 
 from __future__ import annotations
 
+import hashlib
 import warnings
 from collections.abc import Callable, Sequence
 
@@ -32,12 +34,14 @@ from clinspark.plans import notes as N
 from clinspark.plans import older
 from clinspark.plans import panel as P
 from clinspark.plans.chart import wide_chart_events, wide_chart_events_labels
-from clinspark.plans.merge import ehr_note_merge
+from clinspark.plans.merge import chosen_features, ehr_note_merge
 from clinspark.plans.stays import icu_stay_labels
 from clinspark.sources import fs
 from clinspark.sources.tables import SEQ, RawTables
 
 PARTS = ("ehr", "note", "icd")
+# File beside each table's data that tells what it was made from.
+INPUTS = "_inputs"
 
 
 class MissingInput(FileNotFoundError):
@@ -50,12 +54,17 @@ class _Stages:
         self.overwrite = overwrite
         self.done: list[tuple[str, str, int]] = []
 
-    def stage(self, name: str, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(self, name: str, path: str, build: Callable[[], DataFrame], made_from: Sequence[object] = ()) -> DataFrame:
+        """Build a table, or reuse it if its newest run was made from the same inputs and settings."""
+        inputs = hashlib.sha256(repr(list(made_from)).encode()).hexdigest()
         current = None if self.overwrite else fs.latest_complete_run(self.spark, path)
+        if current and fs.read_note(self.spark, f"{current}/{INPUTS}") != inputs:
+            current = None
         reused = int(current is not None)
         if current is None:
             current = fs.new_run_dir(path)
             build().write.mode("errorifexists").parquet(current)
+            fs.write_note(self.spark, f"{current}/{INPUTS}", inputs)
         self.done.append((name, current, reused))
         return self.spark.read.parquet(current)
 
@@ -99,9 +108,14 @@ def iv_paths(out: str, one_hot: bool = False, max_window: int = S.DEFAULT_MAX_WI
 
 def build_iv(spark: SparkSession, root: str, out: str, parts: Sequence[str] = PARTS, merge: bool = True,
              one_hot: bool = False, max_window: int = S.DEFAULT_MAX_WINDOW, overwrite: bool = False,
-             spec: S.FeatureSpec = S.DEFAULT_SPEC, tables: RawTables | None = None) -> DataFrame:
+             spec: S.FeatureSpec = S.DEFAULT_SPEC, tables: RawTables | None = None,
+             features: Sequence[str] | None = None) -> DataFrame:
     """Build the chosen ICU-system parts; returns one row per table written or reused.
 
+    Run again, it rebuilds the tables whose inputs or settings changed, and all that are made from them.
+    ``features`` names the panel's features, or in one-hot mode also indicators, that go to the merged
+    table (default: all).
+
     ``tables`` reads the raw tables (default: Parquet under ``root``; pass
     ``RawTables(spark, root, fmt='csv')`` for CSV exports).
     """
@@ -112,41 +126,45 @@ def build_iv(spark: SparkSession, root: str, out: str, parts: Sequence[str] = PA
     paths = iv_paths(out, one_hot, max_window)
     st = _Stages(spark, overwrite)
 
+    current = lambda name: fs.latest_complete_run(spark, paths[name])
     if "ehr" in parts:
-        stays = st.stage("stays", paths["stays"], lambda: icu_stay_labels(t.icustays, t.admissions, t.patients))
+        stays = st.stage("stays", paths["stays"], lambda: icu_stay_labels(t.icustays, t.admissions, t.patients),
+                         [t.state(x) for x in ("icustays", "admissions", "patients")])
         wide_fn = wide_chart_events_labels if one_hot else wide_chart_events
         events = st.stage("events", paths["events"],
-                          lambda: wide_fn(t.read("chartevents", ordered=True), t.item_dictionary, spec))
+                          lambda: wide_fn(t.read("chartevents", ordered=True), t.item_dictionary, spec),
+                          [t.state("chartevents"), t.state("item_dictionary"), spec])
 
         def panel_build():
             p = P.daily_panel(stays, events, spec, max_window, label_mode=one_hot)
             return P.one_hot_panel(p, spec) if one_hot else p
-        st.stage("panel", paths["panel"], panel_build)
+        st.stage("panel", paths["panel"], panel_build, [current("stays"), current("events"), spec, max_window])
 
     if "note" in parts:
         st.stage("notes", paths["notes"],
                  lambda: N.discharge_notes_clean(t.read("discharge", ordered=True), keep=(SEQ,))
-                 .orderBy(F.col("PatientID").asc_nulls_last(), F.col("RecordTime").asc_nulls_last()))
+                 .orderBy(F.col("PatientID").asc_nulls_last(), F.col("RecordTime").asc_nulls_last()), [t.state("discharge")])
 
     if merge:
-        if not (fs.latest_complete_run(spark, paths["panel"]) and fs.latest_complete_run(spark, paths["notes"])):
+        if not (current("panel") and current("notes")):
             warnings.warn("the merge needs both the daily panel and the note table; skipping the merge",
                           RuntimeWarning, stacklevel=2)
         else:
             panel = read_current(spark, paths["panel"])
             note_table = read_current(spark, paths["notes"])
-            feats = [c for c in panel.columns if c not in P.KEYS + ["RecordTime"] + P.PANEL_LABELS]
+            panel, feats = chosen_features(panel, features)
             st.stage("merged", paths["merged"],
-                     lambda: ehr_note_merge(panel, note_table, feats).orderBy("RecordID", "RecordTime"))
+                     lambda: ehr_note_merge(panel, note_table, feats).orderBy("RecordID", "RecordTime"),
+                     [current("panel"), current("notes"), feats])
 
     if "icd" in parts:
-        if not fs.latest_complete_run(spark, paths["merged"]):
+        if not current("merged"):
             raise MissingInput(f"the cohort tables need the merged table at {paths['merged']}; "
                                "build it first with merge=True")
         cohort = read_current(spark, paths["merged"]).select(*P.KEYS).distinct()
         for name, table in (("diagnoses", "diagnoses_icd"), ("procedures", "procedures_icd"),
                             ("prescriptions", "prescriptions")):
-            st.stage(name, paths[name], lambda table=table: restrict_to_cohort(t.read(table), cohort))
+            st.stage(name, paths[name], lambda table=table: restrict_to_cohort(t.read(table), cohort), [current("merged"), t.state(table)])
 
     if not st.done:
         return spark.createDataFrame([], "table string, rows bigint, patients bigint, admissions bigint, reused int")

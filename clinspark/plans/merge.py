@@ -13,6 +13,8 @@ prescriptions) are cut to it with a semi join, so each code row is kept once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,35 @@ def ehr_note_merge(panel: DataFrame, notes: DataFrame, feature_columns: list[str
     )
 
 
+def chosen_features(panel: DataFrame, features: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """The panel and its feature columns in output order, all or those chosen.
+
+    An indicator such as ``capillary_refill_rate->1.0`` can also be chosen as a plain column name,
+    ``capillary_refill_rate_1_0``, and bears it then.
+    """
+    have = [c for c in panel.columns if c not in KEYS + ["RecordTime"] + P.PANEL_LABELS]
+    if features is None:
+        return panel, have
+    plain = {S.column_name(c): c for c in have} | {c: c for c in have}
+    unknown = [f for f in features if f not in plain]
+    if unknown:
+        raise ValueError(f"the panel has no feature {unknown}; choose from {sorted(plain)}")
+    base = [c for c in panel.columns if c not in have]
+    return panel.select(*base, *[F.col(f"`{plain[f]}`").alias(f) for f in features]), list(features)
+
+
+def custom_merge(tables: RawTables, features: Sequence[str], spec: S.FeatureSpec = S.DEFAULT_SPEC, one_hot: bool = True) -> DataFrame:
+    """The panel-and-note merge with the user's own item dictionary, feature set and choice of columns.
+
+    A further measurement needs its items in the dictionary of ``tables`` and its name in ``spec.features``.
+    """
+    labels = materialize(icu_stay_labels(tables.icustays, tables.admissions, tables.patients))
+    wide = (wide_chart_events_labels if one_hot else wide_chart_events)(tables.read("chartevents", ordered=True), tables.item_dictionary, spec)
+    panel = P.daily_panel(labels, wide, spec, label_mode=one_hot)
+    panel, feats = chosen_features(P.one_hot_panel(panel, spec) if one_hot else panel, features)
+    return ehr_note_merge(materialize(panel), N.raw_notes(tables), feats, clean=True)
+
+
 def _panel_and_notes(spark: SparkSession, root: str):
     t = RawTables(spark, root)
     labels = materialize(icu_stay_labels(t.icustays, t.admissions, t.patients))

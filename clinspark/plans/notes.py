@@ -36,8 +36,12 @@ def discharge_notes_clean_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ordered_notes(spark: SparkSession, root: str) -> DataFrame:
+    return raw_notes(RawTables(spark, root))
+
+
+def raw_notes(tables: RawTables) -> DataFrame:
     """Notes with their raw text and their stored order ``_seq``."""
-    notes = RawTables(spark, root).read("discharge", ordered=True)
+    notes = tables.read("discharge", ordered=True)
     return notes.select(F.col("subject_id").alias("PatientID"), F.col("charttime").alias("RecordTime"),
                         F.col("hadm_id").alias("AdmissionID"), F.col("text").alias("Text"), SEQ)
 

@@ -7,6 +7,7 @@ import time
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _path(spark: SparkSession, path: str):
@@ -53,6 +54,35 @@ def latest_complete_run(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file; under a name that starts with ``_``, table readers pass it over."""
+    p, fsys = _path(spark, path)
+    out = fsys.create(p, False)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """A file written by ``write_note``, or None if there is none."""
+    p, fsys = _path(spark, path)
+    if not fsys.exists(p):
+        return None
+    stream = fsys.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def files_state(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file under ``path`` is added, removed or written anew. No file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    one = F.xxhash64("path", "length", "modificationTime")
+    return f"{path} {tuple(files.agg(F.count('*'), F.bit_xor(one), F.sum('length')).first())}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir`` or the context.
 

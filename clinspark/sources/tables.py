@@ -231,11 +231,12 @@ class RawTables:
 
     With ``fmt='csv'`` the tables are CSV exports at ``<root>/<name>.csv``, or
     at the relative paths given in ``paths`` (a file, folder or glob each). ``mappings`` gives,
-    per table, the headers of columns that the export names otherwise.
+    per table, the headers of columns that the export names otherwise. Tables in ``given`` are taken
+    from there, such as an item dictionary with items of one's own.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", paths: dict | None = None,
-                 mappings: dict[str, dict[str, str]] | None = None):
+                 mappings: dict[str, dict[str, str]] | None = None, given: dict[str, DataFrame] | None = None):
         if fmt not in ("parquet", "csv"):
             raise ValueError(f"unknown format {fmt!r}")
         self.spark = spark
@@ -243,14 +244,32 @@ class RawTables:
         self.fmt = fmt
         self.paths = paths or {}
         self.mappings = mappings or {}
+        self.given = given or {}
+
+    def path(self, name: str) -> str:
+        if self.fmt == "csv" or name in self.paths:
+            return f"{self.root.rstrip('/')}/{self.paths.get(name, f'{name}.csv')}"
+        return table_path(self.root, name, self.spark)
+
+    def state(self, name: str) -> str:
+        """A text that changes with the table: with its files, or with its rows if it is a small or a given one."""
+        if name not in self.given and name != "item_dictionary":
+            return f"{fs.files_state(self.spark, self.path(name))} {self.mappings.get(name)}"
+        rows = self.read(name)
+        # Equal rows cancel out in the first sum, but not in the second.
+        one = F.xxhash64(*rows.columns)
+        return f"{rows.columns} {tuple(rows.agg(F.count('*'), F.bit_xor(one), F.sum(F.pmod(one, F.lit(1 << 31)))).first())}"
 
     def read(self, name: str, ordered: bool = False) -> DataFrame:
+        if name in self.given:
+            if ordered and SEQ not in self.given[name].columns:
+                raise SchemaError(f"table {name!r} is given without its stored order {SEQ!r}")
+            return conform(self.given[name], name, mapping=self.mappings.get(name))
         if self.fmt == "csv":
-            rel = self.paths.get(name, f"{name}.csv")
-            return read_csv_table(self.spark, f"{self.root.rstrip('/')}/{rel}", name, ordered=ordered,
+            return read_csv_table(self.spark, self.path(name), name, ordered=ordered,
                                   mapping=self.mappings.get(name))
         if name in self.paths:
-            df = self.spark.read.parquet(f"{self.root.rstrip('/')}/{self.paths[name]}")
+            df = self.spark.read.parquet(self.path(name))
             return conform(with_stored_order(df) if ordered else df, name, mapping=self.mappings.get(name))
         return read_table(self.spark, self.root, name, ordered=ordered)
 

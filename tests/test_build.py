@@ -117,3 +117,15 @@ def test_build_from_csv_exports_matches_parquet(spark, sf001):
     x = build.read_current(spark, a + "-iii/note_labels")
     y = build.read_current(spark, b + "-iii/note_labels").select(*x.columns)
     assert x.count() == y.count() and x.exceptAll(y).count() == 0
+
+
+def test_build_iv_with_chosen_features(spark, sf0001):
+    out = fs.shared_scratch(spark, "t-build-chosen")
+    run = lambda **more: _report(build.build_iv(spark, sf0001, out, parts=["ehr", "note"], one_hot=True, **more))
+    run(features=["ph", "glascow_coma_scale_total->15"])
+    merged = build.read_current(spark, build.iv_paths(out, one_hot=True)["merged"])
+    assert merged.columns[9:-2] == ["ph", "glascow_coma_scale_total->15"]
+    # Other columns change the merged table only.
+    assert {t for t, r in run(features=["heart_rate"]).items() if not r["reused"]} == {"merged"}
+    with pytest.raises(ValueError, match="no feature.*hart_rate"):
+        run(features=["hart_rate"])
