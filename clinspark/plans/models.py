@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.ml.feature import HashingTF, IDF, Imputer, StandardScaler, StopWordsRemover, Tokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinspark import spec as S
@@ -118,12 +118,17 @@ def readmission_prediction_model_job(spark: SparkSession, root: str) -> DataFram
     return readmission_prediction_model(P.daily_panel_job(spark, root))
 
 
-def los_regression_model(panel: DataFrame, spec: S.FeatureSpec = S.DEFAULT_SPEC) -> DataFrame:
-    """Regress LOS hours on the first panel day's features and demographics, per admission."""
-    feats = numeric_features(spec) + ["Age", "Sex"]
-    first = panel.groupBy("PatientID", "AdmissionID").agg(
-        F.min_by(F.struct(*[F.col(c).cast("double").alias(c) for c in feats + ["LOS"]]), "RecordTime").alias("f"))
-    data = materialize(patient_split(first.select("PatientID", "f.*").where(F.col("LOS").isNotNull())))
+def los_regression_model(days: DataFrame, first_days: int = 2, spec: S.FeatureSpec = S.DEFAULT_SPEC) -> DataFrame:
+    """Regress each stay's LOS hours on its first days' mean features and on demographics.
+
+    ``days`` are single observed dates of ``panel.joined_days``. The panel itself won't do: its first row
+    sums up later days of long stays, which would tell how long they are.
+    """
+    feats = [S.column_name(f) for f in spec.charted] + ["Age", "Sex"]
+    start = F.min(P.DATE).over(Window.partitionBy(*P.STAY_KEYS))
+    early = days.withColumn("_first", start).where(F.datediff(P.DATE, "_first") < first_days)
+    first = early.groupBy(*P.STAY_KEYS).agg(F.max("LOS").alias("LOS"), *[F.avg(c).alias(c) for c in feats])
+    data = materialize(patient_split(first.select("PatientID", "LOS", *feats).where(F.col("LOS").isNotNull())))
     stages = _assembler(feats) + [LinearRegression(labelCol="LOS", featuresCol="features", regParam=0.1)]
     model = Pipeline(stages=stages).fit(data.where(F.col(SPLIT) == "train"))
     scored = model.transform(data)
@@ -136,11 +141,11 @@ def los_regression_model(panel: DataFrame, spec: S.FeatureSpec = S.DEFAULT_SPEC)
         mae = ev.setMetricName("mae").evaluate(part) if n else None
         r2 = ev.setMetricName("r2").evaluate(part) if n > 1 else None
         rows.append((split, n, rmse, mae, r2))
-    return panel.sparkSession.createDataFrame(rows, f"{SPLIT} string, rows long, rmse double, mae double, r2 double")
+    return days.sparkSession.createDataFrame(rows, f"{SPLIT} string, rows long, rmse double, mae double, r2 double")
 
 
 def los_regression_model_job(spark: SparkSession, root: str) -> DataFrame:
-    return los_regression_model(P.daily_panel_job(spark, root))
+    return los_regression_model(P.joined_days_job(spark, root))
 
 
 def labelled_documents(iii_labels: DataFrame, merged: DataFrame, mortality: DataFrame) -> DataFrame:

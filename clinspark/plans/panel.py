@@ -89,6 +89,10 @@ def _inputs(spark: SparkSession, root: str, label_mode: bool = False):
     return labels, wide
 
 
+def joined_days_job(spark: SparkSession, root: str) -> DataFrame:
+    return joined_days(*_inputs(spark, root))
+
+
 def daily_panel_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_panel(*_inputs(spark, root))
 
