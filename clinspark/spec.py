@@ -124,6 +124,15 @@ def indicator_name(feature: str, value: str) -> str:
     return f"{column_name(feature)}->{value}"
 
 
+# Values of a healthy adult, which stand in for variables not measured yet.
+NORMAL_VALUES = {
+    "Capillary refill rate": 0, "Diastolic blood pressure": 59, "Fraction inspired oxygen": 0.21,
+    "Glascow coma scale eye opening": 4, "Glascow coma scale motor response": 6, "Glascow coma scale verbal response": 5,
+    "Glucose": 128, "Heart Rate": 86, "Height": 170, "Mean blood pressure": 77, "Oxygen saturation": 98,
+    "Respiratory rate": 19, "Systolic blood pressure": 118, "Temperature": 36.6, "Weight": 81, "pH": 7.4,
+}
+
+
 @dataclass(frozen=True)
 class FeatureSpec:
     """The feature set of the daily tables; override to build other feature sets."""
