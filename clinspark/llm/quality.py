@@ -28,17 +28,25 @@ def measures(docs: DataFrame) -> DataFrame:
     low = F.length(F.bin("n_words"))
     window = lambda w, i: F.call_function("shiftleft", F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)), F.col("low")).bitwiseOR(i.cast("long"))
     step = step.withColumn("low", low).select(
-        *[c for c in step.columns if c not in ("words", "joined")], "low", F.length("joined").cast("long").alias("word_chars"),
+        *[c for c in step.columns if c != "joined"], "low", F.length("joined").cast("long").alias("word_chars"),
         (F.size(F.split("joined", SYMBOLS, -1)) - 1).cast("long").alias("n_symbols"),
         F.slice(F.transform("words", window), 1, F.greatest(F.size("words") - 2, F.lit(0))).alias("windows"))
     step = step.withColumn("windows", F.sort_array("windows"))
-    equal = lambda x, i: F.call_function("shiftright", x.bitwiseXOR(F.get("windows", i)), F.col("low")) == 0
-    twice = F.filter("windows", lambda x, i: F.coalesce(equal(x, i - 1), F.lit(False)) | F.coalesce(equal(x, i + 1), F.lit(False)))
     place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("low")) - 1
+    word = lambda x, k: F.get("words", x.bitwiseAND(place).cast("int") + k)
+
+    def equal(x: Column, i: Column) -> Column:
+        """In long texts few bits are left for the hash, so equal hashes are confirmed by the words themselves."""
+        y = F.get("windows", i)
+        same = F.call_function("shiftright", x.bitwiseXOR(y), F.col("low")) == 0
+        return F.coalesce(same & (word(x, 0) == word(y, 0)) & (word(x, 1) == word(y, 1)) & (word(x, 2) == word(y, 2)), F.lit(False))
+
+    # A window that only shares the hash may stand between two equal ones.
+    twice = F.filter("windows", lambda x, i: equal(x, i - 1) | equal(x, i + 1) | equal(x, i - 2) | equal(x, i + 2))
     step = step.withColumn("windows", F.transform(twice, lambda x: x.bitwiseAND(place)))
     step = step.withColumn("windows", F.sort_array("windows"))
     covered = F.transform("windows", lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("windows", i + 1) - x, F.lit(3).cast("long"))))
-    return step.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda s, x: s + x)).drop("windows", "low")
+    return step.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda s, x: s + x)).drop("windows", "low", "words")
 
 
 def host_rates(judged: DataFrame) -> DataFrame:

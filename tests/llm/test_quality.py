@@ -11,3 +11,10 @@ def test_one_repeated_line_does_not_condemn_a_long_text(spark):
     got = {r.doc_id: r for r in judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert not got[400].base_failed and not got[401].base_failed and got[400].host_rate
     assert got[400].kept and not got[401].kept
+
+
+def test_long_text_without_repeats(spark):
+    # Four million made-up words, none twice but for four at the end.
+    words = "array_join(transform(sequence(1, 4000000), x -> conv(x, 10, 36)), ' ') || ' 1 2 3 4'"
+    got = judge(spark.range(1).selectExpr("id AS doc_id", f"{words} AS text", "'a' AS source")).first()
+    assert (got.n_words, got.n_repeat_words) == (4_000_004, 8)
