@@ -1,14 +1,14 @@
 """Find benchmark items in documents, also with other numbers, names or units.
 
 Numbers, names and units become typed placeholders, so an item and a copy with other values have the same
-template. A capitalised word that begins a sentence may be a name or not, so windows are taken both ways. Hashes of template windows are joined with those of the benchmark. Matches on one alignment are then
-checked: where an item repeats a value the document must repeat its own, and different values must stay different.
+template. A capitalised word that begins a sentence may be a name or not, so windows are taken both ways. Windows of
+documents and of the benchmark are joined on their hash. Matches on one alignment are then checked: a changed value must be
+changed alike wherever the item repeats it, and different values must stay different. Windows with a slot that breaks this don't count.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark.llm import words as W
-from clinspark.llm.scratch import documents
+from clinspark.llm.scratch import documents, saved
 
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "mg", "g", "kg", "pounds", "ml", "l", "litres", "liters", "seconds", "minutes",
          "hours", "days", "weeks", "months", "years", "dollars", "euros", "percent"]
-# Benchmark words that one pass over the documents looks for.
-WORDS_PER_PASS = 2_000_000
+# Size of the bitmap that tells which windows the benchmark may hold, as a power of two: 8 MB for a benchmark of any size.
+BITS = 26
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
@@ -67,91 +67,84 @@ def _templates(block: W.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return h, out, np.where(name & opens, _NAME, out)
 
 
-def _windows(plain: np.ndarray, named: np.ndarray, row: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places and hashes of windows that lie in one text and are at least half words of their own, and whether names begin sentences in them."""
-    n = max(0, len(plain) - window + 1)
-    if not n:
-        return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, bool)
-    within, keys = row[:n] == row[window - 1:], [W.grams(t, window) for t in (plain, named)]
-    own = [np.append(0, np.cumsum(t > 3)) for t in (plain, named)]
-    enough = [within & (2 * (o[window:] - o[:n]) >= window) for o in own]
-    first, second = np.flatnonzero(enough[0]), np.flatnonzero(enough[1] & (keys[0] != keys[1]))
-    return np.append(first, second), np.append(keys[0][first], keys[1][second]), np.repeat([False, True], [len(first), len(second)])
-
-
-def _consistent(item: np.ndarray, text: np.ndarray, slots: np.ndarray) -> bool:
-    pairs = set(zip(item[slots].tolist(), text[slots].tolist()))
-    return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
-
-
-def _search(items: list[tuple], window: int, coverage: float):
-    """``items``: (number, text). Yields the matches of each document with items."""
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, found = [], []
-        for block in W.blocks(pa.array([t for _, t in items]), W.ALPHANUMERIC, W.LOWER, size=1 << 40):
-            block = _whole_numbers(block)
-            words, *templates = _templates(block)
-            starts = block.bounds()
-            at, keys, named = _windows(*templates, block.row, window)
-            order = np.argsort(keys, kind="stable")
-            at, keys, named, item_row = at[order], keys[order], named[order], block.row
+def _windows(window: int, lengths: Sequence[int], known: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Windows of each text: its number of words, the window's place, key and the words in its slots (0 elsewhere).
+
+    The key is the hash of the template, or of the words themselves where over half of them are slots. Windows shorter than
+    ``window`` are taken word for word. With ``known`` only windows that it may hold are given; without it, short windows
+    only of texts of that length.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.select([c for c in batch.schema.names if c != "text"])
             for block in W.blocks(batch["text"], W.ALPHANUMERIC, W.LOWER):
-                if not len(keys):
-                    continue
                 block = _whole_numbers(block)
-                own_words, *own = _templates(block)
-                place, own_keys, own_named = _windows(*own, block.row, window)
-                first = np.searchsorted(keys, own_keys)
-                hits = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == own_keys)
-                # Matches of a document with an item, by how far they are shifted.
-                lines = defaultdict(list)
-                for i in hits:
-                    k = first[i]
-                    while k < len(keys) and keys[k] == own_keys[i]:
-                        lines[int(block.row[place[i]]), int(item_row[at[k]]), int(place[i] - at[k])].append((int(at[k]), bool(named[k] or own_named[i])))
-                        k += 1
-                covered = defaultdict(set)
-                for (row, item, shift), begins in lines.items():
-                    # Where words at the start of sentences don't fit as names, the other windows still count.
-                    for template, part in ((templates[1], begins), (templates[0], [x for x in begins if not x[1]])):
-                        words_at = np.unique([b + j for b, _ in part for j in range(window)]).astype(int)
-                        slots = np.isin(template[words_at], (_NUMBER, _NAME, _UNIT))
-                        if _consistent(words[words_at], own_words[words_at + shift], slots):
-                            covered[row, item].update(words_at.tolist())
-                            break
-                rows = [(row, item, len(c) / float(starts[item + 1] - starts[item])) for (row, item), c in covered.items()]
-                rows = [r for r in rows if r[2] >= coverage]
-                if rows:
-                    row, item, share = zip(*rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].take(pa.array(row)), batch["text_key"].take(pa.array(row)), pa.array([items[i][0] for i in item], pa.int64()), pa.array(share)],
-                        ["doc_id", "text_key", "item", "share"])
-
-    return search
+                words, *templates = _templates(block)
+                first = block.bounds()
+                size = np.diff(first)
+                for length in lengths:
+                    n = max(0, len(words) - length + 1)
+                    row = block.row[:n] - block.first_row
+                    fits = block.row[:n] == block.row[length - 1:]
+                    if known is None and length < window:
+                        fits &= size[row] == length
+                    exact, before = W.grams(words, length), None
+                    for template in templates if length == window else [words]:
+                        own = np.append(0, np.cumsum(template > 3))
+                        keys = np.where(2 * (own[length:] - own[:n]) >= length, W.grams(template, length), exact) if n else exact
+                        wanted = fits if before is None else fits & (keys != before)
+                        if known is not None:
+                            slot = keys >> np.uint64(64 - BITS)
+                            wanted = wanted & (known[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+                        before, at = keys, np.flatnonzero(wanted)
+                        if len(at):
+                            slots = np.where(template <= 3, words, np.uint64(0)).view(np.int64)[at[:, None] + np.arange(length)]
+                            columns = [pa.array(size[row[at]]), pa.array(at - first[row[at]]), pa.array(keys[at].view(np.int64)),
+                                       pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * length), pa.array(slots.ravel()))]
+                            yield pa.RecordBatch.from_arrays([*ids.take(pa.array(row[at] + block.first_row)).columns, *columns],
+                                                             [*ids.schema.names, "n_words", "at", "key", "slots"])
+
+    return find
+
+
+def _bitmap(windows: DataFrame) -> np.ndarray:
+    """One bit for each value that the first bits of a key can have."""
+    slot = F.shiftrightunsigned("key", 64 - BITS)
+    parts = windows.groupBy(F.shiftright(slot, 6).alias("part")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - BITS}) & 63 as int))")).alias("bits"))
+    table, out = parts.toArrow(), np.zeros(1 << BITS - 6, np.uint64)
+    out[table["part"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    return out
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(doc_id, text_key, item_id, share): documents that hold at least ``coverage`` of a benchmark item's words.
 
-    Only words in matching, consistent template windows of ``window`` words count. Items shorter than a window
-    can't be found. ``text_key`` tells rows apart that share an id. Null and empty texts match nothing; a repeated row
-    matches each time; an empty table on either side gives no rows. A large benchmark is searched in several
-    passes, each with a bounded number of its words.
+    Only words in matching, consistent template windows of ``window`` words count. Windows that are mostly numbers, names and
+    units, and items shorter than a window, must be found word for word; leave items out of ``benchmark`` that are common phrases.
+    ``text_key`` tells rows apart that share an id. Null and empty texts match nothing; repeated rows count as one; texts may have any length;
+    an empty table on either side gives no rows. The driver gets no text, only a bitmap of fixed size that spares the join most windows.
     """
     rows = documents(docs, id_col, text_col)
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    items = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
-    items = items.withColumn("item", F.xxhash64("item_id", "item_text")).dropDuplicates(["item"])
-    n_words = items.agg(F.sum(F.length("item_text")) / 5).first()[0] or 0
-    passes = int(n_words // WORDS_PER_PASS) + 1
-    found = None
-    for i in range(passes):
-        part = [(r["item"], r["item_text"]) for r in items.where(F.pmod("item", F.lit(passes)) == i).select("item", "item_text").collect()]
-        hits = rows.mapInArrow(_search(part, window, coverage), f"doc_id {kind}, text_key long, item long, share double")
-        found = hits if found is None else found.union(hits)
-    return found.join(items.select("item", "item_id"), "item").select("doc_id", "text_key", "item_id", "share")
+    kind, item_kind = rows.schema["doc_id"].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
+    found = "n_words long, at long, key long, slots array<long>"
+    items = documents(benchmark, item_col, item_text_col).withColumnsRenamed({"doc_id": "item_id", "text_key": "item_key"})
+    items = saved(items.mapInArrow(_windows(window, range(1, window + 1)), f"item_id {item_kind}, item_key long, {found}"), "benchmark-windows")
+    lengths = sorted(r[0] for r in items.select(F.size("slots")).distinct().collect())
+    own = rows.mapInArrow(_windows(window, lengths, _bitmap(items)), f"doc_id {kind}, text_key long, {found}").drop("n_words")
+    own = own.withColumnsRenamed({"at": "place", "slots": "values"})
+    match = ["doc_id", "text_key", "item_id", "item_key", "n_words"]
+    pairs = F.filter(F.arrays_zip("slots", "values"), lambda p: p["slots"] != 0)
+    hits = own.join(items, "key").select(*match, (F.col("place") - F.col("at")).alias("shift"), F.struct("at", F.size("slots").alias("n"), pairs.alias("pairs")).alias("hit"))
+    # An alignment has at most a few windows for each word of the item.
+    lines = hits.groupBy(*match, "shift").agg(F.collect_set("hit").alias("hits"))
+    lines = lines.withColumn("pairs", F.array_distinct(F.flatten("hits.pairs")))
+    breaks = lambda p: (p["slots"] != p["values"]) & F.exists("pairs", lambda q: (q["slots"] == p["slots"]) != (q["values"] == p["values"]))
+    lines = lines.withColumn("broken", F.filter("pairs", breaks))
+    whole = F.filter("hits", lambda h: ~F.arrays_overlap(h["pairs"], F.col("broken")))
+    covered = lines.select(*match, F.explode(whole).alias("hit")).select(*match, F.explode(F.expr("sequence(hit.at, hit.at + hit.n - 1)")).alias("word"))
+    share = F.count_distinct("word") / F.col("n_words")
+    return covered.groupBy(*match).agg(share.alias("share")).where(F.col("share") >= coverage).select("doc_id", "text_key", "item_id", "share")
 
 
 def benchmark_matches_query(spark: SparkSession, root: str) -> DataFrame:
