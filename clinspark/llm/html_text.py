@@ -4,16 +4,18 @@ A page is a stream of tags and text slots. Pages of one host are aligned with ea
 merge, a part that only some have becomes optional, and a part that recurs becomes a repeated group. The result is
 the host's wrapper, a regular expression without alternatives. Merging is associative, so tasks merge their own pages
 first and only wrappers move. The wrapper also sums the text of each slot over all pages, which shows
-where the host keeps its main text.
+where the host keeps its main text. A slot that holds the same text on every page is part of the template, not of the article.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,27 +33,61 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 _TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "pre", "blockquote", "table", "tr", "td", "th", "tbody", "figure", "figcaption"}
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "header", *_RAW}
-_ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|nav|navbar|navigation|newsletter"
-                          r"|notice|popup|promo|related|replies|share|sidebar|signup|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
-# Tags nested deeper than this count as text of the last one that isn't.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Names of parts that aren't text of the page. The second list also names parts of articles, such as "entry-header" or "social-history".
+_CLEAR = r"ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|footer|nav|navbar|navigation|newsletter|popup|promo|replies|share|sidebar|signup|sponsor\w*|subscribe"
+_UNCLEAR = r"banner|header|menu|notice|related|social|widget"
+_ASIDE_NAMES = re.compile(rf"(?:^|[\s_-])(?:{_CLEAR}|{_UNCLEAR})(?=$|[\s_-])", re.I)
+_ASIDE_IN_ARTICLE = re.compile(rf"(?:^|[\s_-])(?:{_CLEAR})(?=$|[\s_-])|(?:^|\s)(?:{_UNCLEAR})(?=$|\s)", re.I)
+# Tags nested deeper than this count as text of the last one that isn't, unless they are set aside.
 _DEEPEST = 150
+# Fewer pages don't tell a template from its contents.
+_LEAST_PAGES = 3
 SPACE = re.compile(r"\s+")
 
 
 class Node:
-    """A tag, or a group of them in a wrapper. ``size`` is the text in it that isn't set aside."""
+    """A tag, a text slot, or a group of them in a wrapper.
 
-    __slots__ = ("label", "tag", "aside", "parts", "mark", "size")
+    ``size`` is the text in it that isn't set aside, ``text`` the key of a slot's text while all pages agree on it, and
+    ``pages`` the number of pages of a whole wrapper.
+    """
+
+    __slots__ = ("label", "tag", "aside", "parts", "mark", "size", "text", "pages")
 
-    def __init__(self, label: str, tag: str, aside: bool = False, parts: list | None = None, mark: str = "", size: int = 0):
+    def __init__(self, label: str, tag: str, aside: bool = False, parts: list | None = None, mark: str = "", size: int = 0, text: str = "", pages: int = 0):
         self.label, self.tag, self.aside, self.parts, self.mark, self.size = label, tag, aside, parts if parts is not None else [], mark, size
+        self.text, self.pages = text, pages
+
+
+def _set_aside(tag: str, names: str, in_article: bool) -> bool:
+    # A header inside an article holds its heading.
+    if tag in _ASIDE and not (tag == "header" and in_article):
+        return True
+    if not names or tag in _HEADINGS or tag in ("html", "body", "article", "main") or tag == "p" and in_article:
+        return False
+    return bool((_ASIDE_IN_ARTICLE if in_article else _ASIDE_NAMES).search(names))
+
+
+def _key(path: str, text: str) -> str:
+    return blake2b(f"{path}\n{SPACE.sub(' ', text).strip()}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def _parts(node: Node) -> Iterator[Node | list[str]]:
+    """Tags, and the pieces of text between two of them."""
+    for is_text, group in groupby(node.parts, lambda p: isinstance(p, str)):
+        if is_text:
+            yield list(group)
+        else:
+            yield from group
 
 
 def parse(html: str) -> Node:
     """The tree of a page: nodes and strings. Open tags are closed where their parent ends."""
     root = Node("", "")
     stack, at = [root], 0
-    deep = 0
+    # Open tags that were left out for their depth: all, and those around a part that is set aside.
+    deep = around = 0
     for m in _TAG.finditer(html):
         if m.start() < at:
             continue
@@ -61,23 +97,27 @@ def parse(html: str) -> Node:
         tag = (m[2] or "").lower()
         if not tag:
             continue
-        if len(stack) > _DEEPEST and tag not in _INLINE and tag not in _VOID and tag not in _RAW and (deep or not m[1]):
-            deep += -1 if m[1] else 1
-            continue
+        too_deep = len(stack) > _DEEPEST and tag not in _INLINE and tag not in _VOID and tag not in _RAW
         if m[1]:
-            if any(n.tag == tag for n in stack[1:]) and tag not in _INLINE:
+            if too_deep and deep:
+                deep -= 1
+            elif any(n.tag == tag for n in stack[1:]) and tag not in _INLINE:
                 while stack.pop().tag != tag:
                     pass
+                deep, around = around if len(stack) > _DEEPEST else 0, 0
             continue
         if tag in _INLINE:
             continue
-        if tag in _TEXT or tag in ("article", "section", "div", "main", "header", "footer", "nav", "aside", "form"):
+        if not too_deep and (tag in _TEXT or tag in ("article", "section", "div", "main", "header", "footer", "nav", "aside", "form")):
             while stack[-1].tag == "p" or stack[-1].tag in _CLOSES.get(tag, ()):
                 stack.pop()
         names = " ".join(x.strip("\"'") for x in _NAMES.findall(m[3]))
-        # A header inside an article holds its heading.
-        aside = stack[-1].aside or tag in _ASIDE and not (tag == "header" and any(n.tag in ("article", "main") for n in stack))
-        aside = aside or bool(names and tag not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(names))
+        aside = stack[-1].aside or _set_aside(tag, names, any(n.tag in ("article", "main") for n in stack))
+        if too_deep:
+            if stack[-1].aside or not aside:
+                deep += 1
+                continue
+            deep, around = 0, deep
         node = Node(f"{tag}.{names}" if names and tag not in _TEXT else tag, tag, aside)
         stack[-1].parts.append(node)
         if tag in _RAW:
@@ -90,21 +130,20 @@ def parse(html: str) -> Node:
     return root
 
 
-def wrapper(node: Node) -> Node:
+def wrapper(node: Node, path: str = "") -> Node:
     """The wrapper of one page: text becomes slots, and equal neighbours become repeated groups."""
     parts, size = [], 0
-    for p in node.parts:
-        if isinstance(p, str):
-            if p.strip():
-                size += 0 if node.aside else len(p)
-                p = Node("#", "#")
-            else:
+    for p in _parts(node):
+        if isinstance(p, list):
+            text = "".join(p)
+            if not text.strip():
                 continue
+            p = Node("#", "#") if node.aside else Node("#", "#", size=len(text), text=_key(path, text))
         else:
-            p = wrapper(p)
-            size += p.size
+            p = wrapper(p, f"{path}/{p.label}")
+        size += p.size
         parts.append(p)
-    return Node(node.label, node.tag, node.aside, _folded(parts), "", size)
+    return Node(node.label, node.tag, node.aside, _folded(parts), "", size, pages=int(not path))
 
 
 def _folded(parts: list[Node]) -> list[Node]:
@@ -131,18 +170,37 @@ def merged(a: Node, b: Node) -> Node:
             parts += [merged(x, y) for x, y in zip(a.parts[i:j], b.parts[k:n])]
         else:
             for x in a.parts[i:j] + b.parts[k:n]:
-                parts.append(Node(x.label, x.tag, x.aside, x.parts, {"": "?", "+": "*"}.get(x.mark, x.mark), x.size))
+                parts.append(Node(x.label, x.tag, x.aside, x.parts, {"": "?", "+": "*"}.get(x.mark, x.mark), x.size, x.text))
     mark = "".join(sorted({a.mark, b.mark}))
     mark = mark if mark in ("", "+", "?") else "*"
-    return Node(a.label, a.tag, a.aside or b.aside, _folded(parts), mark, a.size + b.size)
+    return Node(a.label, a.tag, a.aside or b.aside, _folded(parts), mark, a.size + b.size, a.text if a.text == b.text else "", a.pages + b.pages)
 
 
 def _packed(n: Node) -> list:
-    return [n.label, n.tag, int(n.aside), n.mark, n.size, [_packed(p) for p in n.parts]]
+    return [n.label, n.tag, int(n.aside), n.mark, n.size, [_packed(p) for p in n.parts], n.text, n.pages]
 
 
 def _unpacked(x: list) -> Node:
-    return Node(x[0], x[1], bool(x[2]), [_unpacked(p) for p in x[5]], x[3], x[4])
+    return Node(x[0], x[1], bool(x[2]), [_unpacked(p) for p in x[5]], x[3], x[4], x[6], x[7])
+
+
+def template_texts(root: Node) -> list[str]:
+    """Keys of the texts that all pages of a wrapper have in the same slot, headings left out.
+
+    There are none for a few pages, or where most text is the same, as such pages are copies of each other.
+    """
+    found: dict[str, int] = {}
+
+    def visit(node: Node) -> None:
+        for p in node.parts:
+            if p.mark in ("", "+") and not p.aside and p.tag not in _HEADINGS:
+                if p.text:
+                    found[p.text] = p.size
+                visit(p)
+
+    if root.pages >= _LEAST_PAGES:
+        visit(root)
+    return sorted(found) if 2 * sum(found.values()) < root.size else []
 
 
 def main_path(node: Node) -> list[str]:
@@ -161,28 +219,29 @@ def main_path(node: Node) -> list[str]:
     return path
 
 
-def text_of(html: str, path: list[str] | None) -> str:
-    """The text at the path; a page without it is judged by its own wrapper."""
+def text_of(html: str, path: list[str] | None, template: Collection[str] = ()) -> str:
+    """The text at the path without that of the template; a page without the path is judged by its own wrapper."""
     root = parse(html)
 
     def at(node: Node, labels: list[str]) -> list[Node]:
         return [node] if not labels else [x for p in node.parts if isinstance(p, Node) and p.label == labels[0] for x in at(p, labels[1:])]
 
-    def texts(node: Node) -> Iterator[str]:
+    def texts(node: Node, where: str) -> Iterator[str]:
         """Text between blocks' borders; inline tags leave no border."""
-        for p in node.parts:
-            if isinstance(p, str):
-                yield unescape(p)
+        for p in _parts(node):
+            if isinstance(p, list):
+                if not template or _key(where, "".join(p)) not in template:
+                    yield from map(unescape, p)
             elif not p.aside:
                 yield " "
-                yield from texts(p)
+                yield from texts(p, f"{where}/{p.label}")
                 yield " "
 
-    chosen = at(root, path) if path is not None else []
-    out = SPACE.sub(" ", "".join(x for n in chosen for x in (" ", *texts(n)))).strip()
-    if not out:
-        out = SPACE.sub(" ", "".join(x for n in at(root, main_path(wrapper(root))) for x in texts(n))).strip()
-    return out
+    def joined(labels: list[str]) -> str:
+        where = "".join(f"/{x}" for x in labels)
+        return SPACE.sub(" ", "".join(x for n in at(root, labels) for x in (" ", *texts(n, where)))).strip()
+
+    return path is not None and joined(path) or joined(main_path(wrapper(root)))
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,13 +257,14 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _main(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = [main_path(_unpacked(json.loads(w))) for w in batch["wrapper"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(paths, pa.list_(pa.string()))], ["host", "main"])
+        found = [_unpacked(json.loads(w)) for w in batch["wrapper"].to_pylist()]
+        columns = [pa.array([judge(w) for w in found], pa.list_(pa.string())) for judge in (main_path, template_texts)]
+        yield pa.RecordBatch.from_arrays([batch["host"], *columns], ["host", "main", "template"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [text_of(h or "", p) for h, p in zip(batch["html"].to_pylist(), batch["main"].to_pylist())]
+        texts = [text_of(h or "", p, frozenset(t or ())) for h, p, t in zip(*(batch[c].to_pylist() for c in ("html", "main", "template")))]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
@@ -219,14 +279,15 @@ def wrappers(pages: DataFrame) -> DataFrame:
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Per page (page_id, url, text): its article without menus, notices, forms, comments and markup.
 
+    Text that all pages of a host have in the same place is left out too, unless it is a heading or the pages are mostly alike.
     White space inside a block becomes one space, and so does the border between blocks. Null and empty pages have an empty
     text; pages without a URL share a wrapper; repeated rows get a row each; an empty table gives no rows.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^[^/?#]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"), host.alias("host"))
     kinds = dict(rows.dtypes)
-    main = saved(wrappers(rows).mapInArrow(_main, "host string, main array<string>"), "main-paths")
-    return rows.join(main, "host", "left").select("page_id", "url", "html", "main").mapInArrow(
+    main = saved(wrappers(rows).mapInArrow(_main, "host string, main array<string>, template array<string>"), "main-paths")
+    return rows.join(main, "host", "left").select("page_id", "url", "html", "main", "template").mapInArrow(
         _extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
 
 
