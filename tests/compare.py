@@ -28,6 +28,8 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0):
+        return v.tolist()
     if not isinstance(v, (str, bytes, list, tuple, dict)):
         try:
             if pd.isna(v):
