@@ -1,14 +1,16 @@
 """Find licence notices in texts.
 
-Templates of notices are indexed by word and position. Of each template the words that are rarest in the corpus
-are looked up in every text; a hit proposes the place where the notice would begin. Proposals are confirmed by a
-mandatory phrase and by the share of the template's words that stand there in order; others may stand between them.
+Templates of notices are indexed by word and position, with the words that are rarest in the corpus: so many of each that a notice
+with enough of its words has two of these. The index's words are looked up in every text, and each hit tells where a notice would begin.
+Where two words of a template agree on that, the place is confirmed by a mandatory phrase and by the share of the template's words
+that stand there in order; others may stand between them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,6 @@ TEMPLATES = [
     ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
     ("proprietary", "all rights reserved", "all rights reserved"),
 ]
-RARE_WORDS = 3
 LEAST_SCORE = 0.8
 
 
@@ -76,11 +77,17 @@ def _in_order(words: np.ndarray, text: np.ndarray) -> int:
     return int(best[-1])
 
 
-def _scan(anchors: dict[int, list[tuple[int, int]]]):
+def _agreed(marks: list[tuple[int, int]], length: int) -> Iterator[tuple[int, int]]:
+    """Neighbouring beginnings that different words of a template give, up to its length apart. ``marks``: (beginning, position in the template)."""
+    marks.sort()
+    return ((a, b) for (a, j), (b, k) in zip(marks, marks[1:]) if j != k and b - a <= length)
+
+
+def _scan(anchors: dict[int, list[tuple[int, int]]], notices: Sequence[tuple[str, str, str]]):
     """``anchors``: hash of a rare word to (template, position) where it stands."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = [(_hashes(p), label) for p, label in PHRASES.items()]
-        templates = [(label, _hashes(key), _hashes(text)) for label, key, text in TEMPLATES]
+        templates = [(label, _hashes(key), _hashes(text)) for label, key, text in notices]
         rare = np.sort(np.array(list(anchors), np.uint64))
         for batch in batches:
             for block in W.blocks(batch["text"], W.ALPHANUMERIC, W.LOWER):
@@ -97,14 +104,16 @@ def _scan(anchors: dict[int, list[tuple[int, int]]]):
                             base[row[i]].add(label)
                             score[row[i]] = 1.0
                 hit = np.flatnonzero(rare[np.minimum(np.searchsorted(rare, h), len(rare) - 1)] == h)
-                begun = {(t, int(i) - j) for i in hit for t, j in anchors[int(h[i])]}
-                own = {(t, i, int(row[k])) for t, i in begun for k in range(max(i, 0), min(i + len(templates[t][2]), len(h)))}
-                for t, i, doc in own:
+                marks: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+                for i in hit:
+                    for t, j in anchors[int(h[i])]:
+                        marks[int(row[i]), t].append((int(i) - j, j))
+                for doc, t, a, b in ((doc, t, a, b) for (doc, t), m in marks.items() for a, b in _agreed(m, len(templates[t][2]))):
                     label, key, words = templates[t]
                     first = bounds[doc]
                     after = bounds[doc + 1] if doc + 1 < docs else len(h)
                     # Words put in or left out shift the rest, by the notice's length at most.
-                    near = h[max(i - len(words), first):min(i + 2 * len(words), after)]
+                    near = h[max(a - len(words), first):min(b + 2 * len(words), after)]
                     if not len(_find(near, key)):
                         continue
                     share = _in_order(words, near) / len(words)
@@ -121,17 +130,18 @@ def _scan(anchors: dict[int, list[tuple[int, int]]]):
     return scan
 
 
-def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: Sequence[tuple[str, str, str]] = TEMPLATES) -> DataFrame:
     """Per document: its words, the places of phrases that name a licence, and the labels of all notices found.
 
     Columns: doc_id, n_words, n_base (places), first_word and last_word (of the places, from 0, null without any),
     base_labels, labels and score, the best share of a notice found in order. Words are ASCII letters in lower case, digits and
     all characters outside ASCII. Null and empty texts have no words or labels; repeated rows get a row each; an empty
-    table gives no rows.
+    table gives no rows. Texts may have any length. ``notices`` lists the label, mandatory phrase and text of each notice, which has two words at
+    least and may be a whole licence.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    texts = [_hashes(t) for _, _, t in TEMPLATES]
+    texts = [_hashes(t) for _, _, t in notices]
     vocabulary = np.unique(np.concatenate(texts))
     counts = rows.select("text").mapInArrow(_counts(vocabulary), "word long, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
     # One row per word of the templates.
@@ -139,9 +149,11 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     idf = {int(w): math.log((1 + seen.get(-1, 0)) / (1 + seen.get(i, 0))) for i, w in enumerate(vocabulary)}
     anchors: dict[int, list[tuple[int, int]]] = {}
     for t, words in enumerate(texts):
-        for w in sorted({int(w) for w in words}, key=lambda w: (-idf[w], w))[:RARE_WORDS]:
-            anchors.setdefault(w, []).extend((t, int(j)) for j in np.flatnonzero(words == np.uint64(w)))
-    return rows.mapInArrow(_scan(anchors), f"doc_id {kind}, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
+        # A notice may lack a few words, and still has two of these.
+        places = sorted(range(len(words)), key=lambda j: (-idf[int(words[j])], int(words[j]), j))
+        for j in places[:int((1 - LEAST_SCORE) * len(words) + 1e-9) + 2]:
+            anchors.setdefault(int(words[j]), []).append((t, j))
+    return rows.mapInArrow(_scan(anchors, notices), f"doc_id {kind}, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
 
 
 def licenses_query(spark: SparkSession, root: str) -> DataFrame:
